@@ -42,3 +42,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None) -> None:
     """Append or overwrite a relational table through Spark's JDBC sink."""
     df.write.mode(mode).jdbc(url, table, properties=properties or {})
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path`` read with ``schema``, or None when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = read_back(spark, path, schema, fmt)
+        _ = df.schema
+        return df
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise

@@ -30,8 +30,12 @@ class SchemaMismatch(TypeError):
     """A stored column is missing or has a type that does not fit the declared one."""
 
 
-def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
-    """Select the declared columns of ``df`` by case-insensitive name, in declared order."""
+def conform(df: DataFrame, schema: T.StructType, table: str = "table", strict: bool = False) -> DataFrame:
+    """Select the declared columns of ``df`` by case-insensitive name, in declared order.
+
+    With ``strict``, every stored type must equal the declared one; otherwise
+    lossless widenings (such as INT to BIGINT) are applied.
+    """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     columns = []
     for field in schema.fields:
@@ -41,7 +45,7 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
         if stored.dataType == field.dataType:
             columns.append(F.col(f"`{stored.name}`").alias(field.name))
             continue
-        allowed = _WIDENINGS.get(type(stored.dataType), ())
+        allowed = () if strict else _WIDENINGS.get(type(stored.dataType), ())
         if not isinstance(field.dataType, allowed):
             raise SchemaMismatch(
                 f"{table}: column {field.name!r} is {stored.dataType.simpleString()}, "
@@ -55,9 +59,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` conformed to the declared schema of ``name``."""
-    return conform(spark.read.parquet(table_path(folder, name)), SOURCE_SCHEMAS[name], name)
+    return conform(spark.read.parquet(table_path(folder, name)), SOURCE_SCHEMAS[name], name, strict)
 
 
 class Tables:
