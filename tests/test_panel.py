@@ -109,4 +109,5 @@ def test_no_python_in_panel_plan(inputs, capsys):
     chart, traffic = inputs
     market.prepare_metrics(chart, traffic).explain("formatted")
     plan = capsys.readouterr().out
-    assert "Python" not in plan and "ArrowEval" not in plan
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+    assert not [n for n in python_nodes if n in plan]
