@@ -29,11 +29,17 @@ def forecast_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return baseline(series.rank_series(panel(spark, folder)))
 
 
-def scenario_series(spark: SparkSession, folder: str, s: DataFrame) -> DataFrame:
-    """Series per (app, uplift): observed ranks for 0, best daily what-if rank otherwise."""
+def scenario_series(spark: SparkSession, folder: str, s: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Series per (app, uplift): observed ranks for 0, best daily what-if rank otherwise.
+
+    With ``wanted``, only its (app_id, uplift_pct) pairs are built and scored.
+    """
     observed = s.select("app_id", F.lit(0).alias("uplift_pct"), "ds", "y")
+    if wanted is not None:
+        observed = observed.join(wanted.where(F.col("uplift_pct") == 0).select("app_id"), "app_id", "left_semi")
+        wanted = wanted.where(F.col("uplift_pct") != 0)
     what_if = (
-        models.what_if_rows(spark, folder)
+        models.what_if_rows(spark, folder, wanted=wanted)
         .groupBy("app_id", "uplift_pct", F.col("date").alias("ds"))
         .agg(F.min("position").cast("double").alias("y"))
     )
@@ -100,9 +106,31 @@ def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, path, REPORT)
 
 
-def _comparison(spark: SparkSession, folder: str, valid: DataFrame, scenario_fc: DataFrame, competitor_fc: DataFrame) -> DataFrame:
-    s = series.rank_series(panel(spark, folder))
-    return report.comparison_series(valid, s, report.normalize(scenario_fc, "focal"), competitor_fc)
+SERIES = _schema("app_id string, ds date, y double")
+
+
+def requested_forecasts(spark: SparkSession, folder: str, valid: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit only the series that ``valid`` requests need and write them under ``run``.
+
+    Returns the rank series, the focal forecasts (each focal app under its
+    requested uplift) and the competitor-normalized competitor forecasts,
+    each read back from storage so later steps reuse them instead of
+    refitting. A series' fit depends only on the series and its key, so
+    these rows equal those of the every-app jobs.
+    """
+    write_table(series.rank_series(panel(spark, folder)), run + "/rank_series")
+    s = read_back(spark, run + "/rank_series", SERIES)
+    wanted = valid.select(F.col("focal_app_id").alias("app_id"), "uplift_pct").distinct()
+    focal_series = scenario_series(spark, folder, s, wanted)
+    fc = series.attach_observed(forecast.forecast_series(focal_series, ("app_id", "uplift_pct"), OPTIONS), s)
+    write_table(fc.select(*FORECAST.fieldNames()), run + "/focal_forecasts")
+    comp_ids = valid.select(F.explode("competitors").alias("app_id")).distinct()
+    write_table(baseline(s.join(comp_ids, "app_id", "left_semi")), run + "/competitor_forecasts")
+    return (
+        s,
+        read_back(spark, run + "/focal_forecasts", FORECAST),
+        report.normalize(read_back(spark, run + "/competitor_forecasts", FORECAST), "competitor"),
+    )
 
 
 COMPARISON = _schema(
@@ -113,11 +141,17 @@ COMPARISON = _schema(
 
 def comparison_series(spark: SparkSession, folder: str) -> DataFrame:
     """Chart data of every valid request: observed ranks and forecasts of focal and competitors."""
-    valid = requests.valid_requests(checked_requests(spark, folder))
-    table = _comparison(spark, folder, valid, scenarios(spark, folder), competitors(spark, folder))
-    path = new_run_dir(spark, "comparison") + "/comparison"
-    write_table(table, path)
-    return read_back(spark, path, COMPARISON)
+    run = new_run_dir(spark, "comparison")
+    valid = _valid_requests(spark, run, checked_requests(spark, folder))
+    s, fc, comp_fc = requested_forecasts(spark, folder, valid, run)
+    write_table(report.comparison_series(valid, s, report.normalize(fc, "focal"), comp_fc), run + "/comparison")
+    return read_back(spark, run + "/comparison", COMPARISON)
+
+
+def _valid_requests(spark: SparkSession, run: str, checked: DataFrame) -> DataFrame:
+    """Valid requests written under ``run`` and read back, so they are checked once per job."""
+    write_table(requests.valid_requests(checked), run + "/valid_requests")
+    return spark.read.parquet(run + "/valid_requests")
 
 
 def competitor_gap(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,28 +242,26 @@ def answer_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every stored request end to end: validate, forecast, report and chart data.
 
     Only the series that valid requests need are fitted: each focal app under
-    its requested uplift, and each named competitor without uplift.
+    its requested uplift, and each named competitor without uplift. The fits
+    are written once and both the chart data and the report read them.
     """
     run = new_run_dir(spark, "answers")
-    checked = checked_requests(spark, folder).cache()
+    checked = checked_requests(spark, folder)
+    write_table(checked, run + "/checked_requests")
+    checked = spark.read.parquet(run + "/checked_requests")
     write_table(requests.quarantined_requests(checked), run + "/quarantine")
-    valid = requests.valid_requests(checked)
-    s = series.rank_series(panel(spark, folder))
-    wanted = valid.select(F.col("focal_app_id").alias("app_id"), "uplift_pct").distinct()
-    all_series = scenario_series(spark, folder, s).join(wanted, ["app_id", "uplift_pct"], "left_semi")
-    fc = series.attach_observed(forecast.forecast_series(all_series, ("app_id", "uplift_pct"), OPTIONS), s).select(
-        *FORECAST.fieldNames()
-    )
-    comp_ids = valid.select(F.explode("competitors").alias("app_id")).distinct()
-    comp_fc = report.normalize(baseline(s.join(comp_ids, "app_id", "left_semi")), "competitor")
-    write_table(_comparison(spark, folder, valid, fc, comp_fc), run + "/comparison")
+    valid = _valid_requests(spark, run, checked)
+    s, fc, comp_fc = requested_forecasts(spark, folder, valid, run)
+    write_table(report.comparison_series(valid, s, report.normalize(fc, "focal"), comp_fc), run + "/comparison")
     rows = report.forecast_report(report.normalize(fc, "focal"))
     answers = valid.select("request_id", F.col("focal_app_id").alias("app_id"), "uplift_pct").join(
         rows, ["app_id", "uplift_pct"]
     )
     write_table(answers.select("request_id", *REPORT.fieldNames()), run + "/answers")
-    checked.unpersist()
-    return read_back(spark, run + "/answers", _schema(
-        "request_id bigint, app_id string, uplift_pct int, step int, date_label string, "
-        "predicted_position bigint, min_position bigint, max_position bigint"
-    ))
+    return read_back(spark, run + "/answers", ANSWERS)
+
+
+ANSWERS = _schema(
+    "request_id bigint, app_id string, uplift_pct int, step int, date_label string, "
+    "predicted_position bigint, min_position bigint, max_position bigint"
+)
