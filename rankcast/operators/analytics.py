@@ -181,3 +181,73 @@ def source_quality_report(chart: DataFrame, traffic: DataFrame) -> DataFrame:
         _stack_rules(t_all, "channel_traffic", list(traffic_flags) + ["repeated_row"])
     )
     return out.where(F.col("violations") > 0).withColumn("violations", F.col("violations").cast("long"))
+
+
+def install_conversion_by_band(panel: DataFrame) -> DataFrame:
+    """Installs per visit of the prepared panel per category and rank band.
+
+    Shows how page traffic turns into installs at each chart tier, the
+    relation the what-if scenarios lean on when they raise both together.
+    """
+    agg = panel.groupBy("category", "rank_band").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("app_id").alias("apps"),
+        F.sum("visits").alias("visits"),
+        F.sum("installs").alias("installs"),
+    )
+    rate = F.when(F.col("visits") > 0, F.col("installs") / F.col("visits"))
+    return agg.select("category", "rank_band", "rows", "apps", "visits", "installs", rate.alias("installs_per_visit"))
+
+
+def channel_mix(traffic: DataFrame) -> DataFrame:
+    """Each app's monthly visits and installs per country and channel, with the channel's shares.
+
+    Exact repeats of re-delivered rows count once; rows with negative counts
+    are left out; country is compared trimmed and in lower case, and a
+    missing channel is reported as ``unknown``. Partial aggregation collapses
+    a very popular app's rows on the map side, and the share window then
+    covers at most a handful of channels per app and month.
+    """
+    negative = F.coalesce(F.col("visits") < 0, F.lit(False)) | F.coalesce(F.col("installs") < 0, F.lit(False))
+    rows = traffic.where(F.col("date").isNotNull() & ~negative).dropDuplicates()
+    keyed = rows.select(
+        F.lower(F.trim("country")).alias("country"),
+        "app_id",
+        F.trunc("date", "month").alias("month"),
+        F.coalesce(F.col("channel"), F.lit("unknown")).alias("channel"),
+        "visits",
+        "installs",
+    )
+    per_channel = keyed.groupBy("country", "app_id", "month", "channel").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("visits"), F.lit(0).cast("long")).alias("visits"),
+        F.coalesce(F.sum("installs"), F.lit(0).cast("long")).alias("installs"),
+    )
+    w = Window.partitionBy("country", "app_id", "month")
+
+    def share(c: str):
+        total = F.sum(c).over(w)
+        return F.when(total > 0, F.col(c) / total)
+
+    return per_channel.select(
+        "country", "app_id", "month", "channel", "rows", "visits", "installs",
+        share("visits").alias("visit_share"), share("installs").alias("install_share"),
+    )
+
+
+def rank_volatility(series: DataFrame, keys: tuple[str, ...] = ("app_id",), points: int = 7) -> DataFrame:
+    """Spread of each app's daily rank over its trailing ``points`` charted days.
+
+    The frame counts charted days, not calendar days, so a gap in the series
+    does not empty the window; ``window_points`` tells how many days it held.
+    """
+    w = Window.partitionBy(*keys).orderBy("ds").rowsBetween(-(points - 1), 0)
+    return series.select(
+        *keys,
+        "ds",
+        "y",
+        F.count(F.lit(1)).over(w).alias("window_points"),
+        F.avg("y").over(w).alias("rolling_mean"),
+        F.stddev_pop("y").over(w).alias("rolling_sd"),
+        (F.max("y").over(w) - F.min("y").over(w)).alias("rolling_range"),
+    )

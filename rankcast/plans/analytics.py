@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.operators import analytics
+from rankcast.operators import analytics, series
 from rankcast.plans.panel import panel
 from rankcast.sources.tables import Tables
 
@@ -38,3 +38,18 @@ def source_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows breaking each data rule, per table, country and rule."""
     t = Tables(spark, folder)
     return analytics.source_quality_report(t.chart_positions(), t.channel_traffic())
+
+
+def install_conversion_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Installs per visit per category and chart tier of the prepared panel."""
+    return analytics.install_conversion_by_band(panel(spark, folder))
+
+
+def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly visits and installs per app, country and acquisition channel, with shares."""
+    return analytics.channel_mix(Tables(spark, folder).channel_traffic())
+
+
+def rank_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day spread of each app's daily rank in the market panel."""
+    return analytics.rank_volatility(series.rank_series(panel(spark, folder)).select("app_id", "ds", "y"))
