@@ -16,7 +16,16 @@ def write_table(
     dynamic_partitions: bool = True,
     fmt: str = "parquet",
 ) -> None:
-    """Write ``df`` to ``path``; with partitions, overwrite only the partitions written."""
+    """Write ``df`` to ``path``; with partitions, overwrite only the partitions written.
+
+    Partitioned writes are rebalanced on the partition columns first, so each
+    partition folder gets few files instead of one per task; adaptive
+    execution splits a partition value that is too large over several tasks
+    and merges small ones, so a very large day or market does not end up in
+    one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
