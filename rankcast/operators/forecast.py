@@ -136,8 +136,10 @@ def fit_series(days: np.ndarray, y: np.ndarray, options: ForecastOptions = Forec
     sigma2 = max(float(np.mean(resid**2)), options.sigma_floor**2)
     s2 = options.sigma_prior_scale**2
     theta = np.zeros(p)
+    diagonal = np.diag_indices(p)
     for _ in range(options.max_iter):
-        A = XtX + sigma2 * np.diag(prec)
+        A = XtX.copy()
+        A[diagonal] += sigma2 * prec
         try:
             new_theta = np.linalg.solve(A, Xty)
         except np.linalg.LinAlgError:
