@@ -11,7 +11,10 @@ Laplace(0, 0.3)``, Fourier weights ``~ N(0, 10^2)``, noise sd ``~ half-N(0,
 ridge solve (the Laplace prior as an adaptive L2 weight) with the closed-form
 noise update. Bounds are the 10th and 90th percentiles of simulated outcomes:
 observation noise plus, beyond the history, new slope changes at the
-historical rate sized ``Laplace(0, mean |delta|)``. Draws are seeded from a
+historical rate sized ``Laplace(0, mean |delta|)``. The noise of the bounds
+is the residual sd over ``n`` minus the fit's effective degrees of freedom
+(never below the fitted sd), as a fit with many changepoints absorbs part
+of the noise and would otherwise give bounds that are too narrow. Draws are seeded from a
 stable hash of the series key, so any partitioning gives the same numbers.
 
 Spark parallelises the fits: one group per series through
@@ -49,6 +52,10 @@ class ForecastOptions:
     yearly_order: int = 10
     max_iter: int = 60
     sigma_floor: float = 1e-3
+    # Noise of the bounds: "effective_dof" divides the residual sum of squares
+    # by n minus the fit's effective degrees of freedom; "posterior_mode"
+    # uses the fitted noise sd, which many changepoints drive too low.
+    interval_noise: str = "effective_dof"
     tol: float = 1e-7
 
 
@@ -64,6 +71,11 @@ class FittedSeries:
     yearly: bool
     options: ForecastOptions
     constant: float | None = None
+    noise_sd: float | None = None
+
+    @property
+    def interval_sd(self) -> float:
+        return self.sigma if self.noise_sd is None else self.noise_sd
 
     @property
     def deltas(self) -> np.ndarray:
@@ -155,6 +167,14 @@ def fit_series(days: np.ndarray, y: np.ndarray, options: ForecastOptions = Forec
             break
     fit.theta = theta
     fit.sigma = float(np.sqrt(sigma2))
+    if options.interval_noise == "effective_dof":
+        A = XtX.copy()
+        A[diagonal] += sigma2 * prec
+        # Trace of the smoother matrix X A^-1 X' = trace(A^-1 X'X).
+        dof = float(np.trace(np.linalg.lstsq(A, XtX, rcond=None)[0]))
+        rss = float(np.sum((ys - X @ theta) ** 2))
+        if n - dof >= 1.0:
+            fit.noise_sd = max(float(np.sqrt(rss / (n - dof))), fit.sigma)
     return fit
 
 
@@ -169,8 +189,8 @@ def predict_series(fit: FittedSeries, days: np.ndarray, seed: int) -> tuple[np.n
     yhat = mean_scaled * fit.scale
     opts = fit.options
     lo_q, hi_q = (1 - opts.interval_width) / 2, 1 - (1 - opts.interval_width) / 2
-    lower = yhat - _Z80 * fit.sigma * fit.scale
-    upper = yhat + _Z80 * fit.sigma * fit.scale
+    lower = yhat - _Z80 * fit.interval_sd * fit.scale
+    upper = yhat + _Z80 * fit.interval_sd * fit.scale
     t = (days - fit.t0) / fit.span
     future = t > 1.0
     if future.any():
@@ -188,7 +208,7 @@ def predict_series(fit: FittedSeries, days: np.ndarray, seed: int) -> tuple[np.n
             sizes = rng.laplace(0.0, lam, size=(m, k))
             sizes[np.arange(k)[None, :] >= counts[:, None]] = 0.0
             trend = np.einsum("mk,mkf->mf", sizes, np.maximum(tf[None, None, :] - locs[:, :, None], 0.0))
-        noise = rng.normal(0.0, fit.sigma, size=(m, len(tf)))
+        noise = rng.normal(0.0, fit.interval_sd, size=(m, len(tf)))
         draws = (mean_scaled[future][None, :] + trend + noise) * fit.scale
         lower[future] = np.quantile(draws, lo_q, axis=0)
         upper[future] = np.quantile(draws, hi_q, axis=0)

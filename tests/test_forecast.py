@@ -135,5 +135,5 @@ def test_without_changepoints_bounds_are_noise_only():
     y = 60 - 0.2 * np.arange(n) + rng.normal(0, 3.0, n)
     fit = fit_series(days, y, ForecastOptions(n_changepoints=0))
     _, lower, upper = predict_series(fit, days[-1] + np.arange(1, 11), seed=3)
-    noise_width = 2 * 1.2815515655446004 * fit.sigma * fit.scale
+    noise_width = 2 * 1.2815515655446004 * fit.interval_sd * fit.scale
     np.testing.assert_allclose(upper - lower, noise_width, rtol=0.2)
