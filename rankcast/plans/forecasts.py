@@ -9,7 +9,7 @@ from rankcast.functions.bands import rank_band
 from rankcast.operators import forecast, report, requests, series
 from rankcast.operators.forecast import ForecastOptions
 from rankcast.plans import models
-from rankcast.plans.panel import all_markets_panel, panel
+from rankcast.plans.panel import all_markets_panel, panel, written_panel
 from rankcast.plans.requests import checked_requests
 from rankcast.schemas import FORECAST, _schema
 from rankcast.session import new_run_dir
@@ -29,7 +29,9 @@ def forecast_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return baseline(series.rank_series(panel(spark, folder)))
 
 
-def scenario_series(spark: SparkSession, folder: str, s: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def scenario_series(
+    spark: SparkSession, folder: str, s: DataFrame, wanted: DataFrame | None = None, p: DataFrame | None = None
+) -> DataFrame:
     """Series per (app, uplift): observed ranks for 0, best daily what-if rank otherwise.
 
     With ``wanted``, only its (app_id, uplift_pct) pairs are built and scored.
@@ -39,7 +41,7 @@ def scenario_series(spark: SparkSession, folder: str, s: DataFrame, wanted: Data
         observed = observed.join(wanted.where(F.col("uplift_pct") == 0).select("app_id"), "app_id", "left_semi")
         wanted = wanted.where(F.col("uplift_pct") != 0)
     what_if = (
-        models.what_if_rows(spark, folder, wanted=wanted)
+        models.what_if_rows(spark, folder, wanted=wanted, p=p)
         .groupBy("app_id", "uplift_pct", F.col("date").alias("ds"))
         .agg(F.min("position").cast("double").alias("y"))
     )
@@ -47,8 +49,9 @@ def scenario_series(spark: SparkSession, folder: str, s: DataFrame, wanted: Data
 
 
 def scenarios(spark: SparkSession, folder: str, options: ForecastOptions = OPTIONS) -> DataFrame:
-    s = series.rank_series(panel(spark, folder))
-    fc = forecast.forecast_series(scenario_series(spark, folder, s), ("app_id", "uplift_pct"), options)
+    p = written_panel(spark, folder)
+    s = series.rank_series(p)
+    fc = forecast.forecast_series(scenario_series(spark, folder, s, p=p), ("app_id", "uplift_pct"), options)
     return series.attach_observed(fc, s).select(*FORECAST.fieldNames())
 
 
@@ -106,9 +109,6 @@ def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_back(spark, path, REPORT)
 
 
-SERIES = _schema("app_id string, ds date, y double")
-
-
 def requested_forecasts(spark: SparkSession, folder: str, valid: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fit only the series that ``valid`` requests need and write them under ``run``.
 
@@ -118,10 +118,10 @@ def requested_forecasts(spark: SparkSession, folder: str, valid: DataFrame, run:
     refitting. A series' fit depends only on the series and its key, so
     these rows equal those of the every-app jobs.
     """
-    write_table(series.rank_series(panel(spark, folder)), run + "/rank_series")
-    s = read_back(spark, run + "/rank_series", SERIES)
+    p = written_panel(spark, folder)
+    s = series.rank_series(p)
     wanted = valid.select(F.col("focal_app_id").alias("app_id"), "uplift_pct").distinct()
-    focal_series = scenario_series(spark, folder, s, wanted)
+    focal_series = scenario_series(spark, folder, s, wanted, p)
     fc = series.attach_observed(forecast.forecast_series(focal_series, ("app_id", "uplift_pct"), OPTIONS), s)
     write_table(fc.select(*FORECAST.fieldNames()), run + "/focal_forecasts")
     comp_ids = valid.select(F.explode("competitors").alias("app_id")).distinct()
@@ -183,7 +183,7 @@ def scenario_forecast_gain(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_forecast_movers(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """Per category, the apps forecast to gain the most places over the next ten days."""
-    p = panel(spark, folder)
+    p = written_panel(spark, folder)
     s = series.rank_series(p)
     fc = baseline(s)
     last = s.groupBy("app_id").agg(F.max(F.struct("ds", "y")).alias("l")).select(

@@ -43,13 +43,23 @@ def app_means(spark: SparkSession, folder: str) -> DataFrame:
     return market.app_means(chart, traffic, STORE, COUNTRY)
 
 
-def prepare_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the market's prepared panel as a table and return it read back."""
+def written_panel(spark: SparkSession, folder: str, store: str = STORE, country: str = COUNTRY) -> DataFrame:
+    """The market panel written once under a fresh run folder and read back.
+
+    Jobs that use the panel in several branches (series, what-if scoring,
+    observed ranks) start from this table, so the source tables are scanned
+    once per job and the lineage behind the panel is cut.
+    """
     path = new_run_dir(spark, "prepared_panel") + "/panel"
-    write_table(panel(spark, folder), path)
+    write_table(panel(spark, folder, store, country), path)
     return read_back(spark, path, PANEL)
 
 
+def prepare_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the market's prepared panel as a table and return it read back."""
+    return written_panel(spark, folder)
+
+
 def imputed_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Panel values filled in by the app mean, with whether the day was zero or missing."""
     chart, traffic = _inputs(spark, folder)
