@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankcast.llm.byte_bpe import Vocabulary, decode, encode
 from rankcast.llm.near_duplicates import near_duplicates as group_near_duplicates
+from rankcast.llm.repeated_spans import remove_repeated_spans
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +31,9 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier document has."""
+    left = remove_repeated_spans(documents(spark, folder))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
