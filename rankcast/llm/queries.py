@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.byte_bpe import Vocabulary, decode, encode
+from rankcast.llm.fingerprints import compare_with_next
+from rankcast.llm.language_id import held_out, identify, train
 from rankcast.llm.near_duplicates import near_duplicates as group_near_duplicates
+from rankcast.llm.packing import pack_sequences, token_pieces
 from rankcast.llm.repeated_spans import remove_repeated_spans
+from rankcast.llm.tables import written
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +41,22 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 50-byte strings that an earlier document has."""
     left = remove_repeated_spans(documents(spark, folder))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document's token ids stands in sequences of 4,096."""
+    pieces = token_pieces(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    digests = written(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
+    return pack_sequences(digests)
+
+
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, compared with an edited copy and with the next document."""
+    return compare_with_next(documents(spark, folder))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, folder)
+    found = identify(docs, train(docs.where(~held_out(F.col("doc_id")))))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
