@@ -11,6 +11,7 @@ from rankcast.llm.byte_bpe import Vocabulary, decode, encode
 from rankcast.llm.fingerprints import compare_with_next
 from rankcast.llm.language_id import held_out, identify, train
 from rankcast.llm.near_duplicates import near_duplicates as group_near_duplicates
+from rankcast.llm.near_vectors import near_vectors
 from rankcast.llm.packing import pack_sequences, token_pieces
 from rankcast.llm.repeated_spans import remove_repeated_spans
 from rankcast.llm.tables import written
@@ -60,3 +61,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     found = identify(docs, train(docs.where(~held_out(F.col("doc_id")))))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
