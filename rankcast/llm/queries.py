@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.byte_bpe import Vocabulary, decode, encode
 from rankcast.llm.fingerprints import compare_with_next
+from rankcast.llm.importance import resample
 from rankcast.llm.language_id import held_out, identify, train
+from rankcast.llm.licences import find_licences
+from rankcast.llm.licences import train as train_licences
 from rankcast.llm.near_duplicates import near_duplicates as group_near_duplicates
 from rankcast.llm.near_vectors import near_vectors
 from rankcast.llm.packing import pack_sequences, token_pieces
+from rankcast.llm.personal_data import KINDS, find_personal_data
+from rankcast.llm.personal_data import train as train_field
 from rankcast.llm.repeated_spans import remove_repeated_spans
 from rankcast.llm.tables import written
 
@@ -66,3 +71,28 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = documents(spark, folder)
+    found = find_personal_data(docs, train_field(docs))
+
+    def places(column: str) -> Column:
+        order = F.expr(f"flatten(transform(array('email', 'ip', 'card', 'phone'), k -> filter({column}, s -> s.kind = k)))")
+        return F.array_join(F.transform(order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.expr(f"filter(base, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(places("base"), 256).alias("base_sha256"), places("spans").alias("spans"))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much they resemble those labelled as good and not toxic."""
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0")
+    return resample(documents(spark, folder), good)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families named in every document."""
+    docs = documents(spark, folder)
+    return find_licences(docs, train_licences(docs))
