@@ -15,7 +15,7 @@ from rankcast.llm import text_arrays as ta
 
 WINDOW = 4096
 END_ID = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 GROUP_PIECES = 1000
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -30,9 +30,10 @@ def byte_letters() -> dict[int, str]:
 class WordEncoder(dict):
     """Token ids (little-endian 32-bit) of words, for a tokenizer that never joins text across white space.
 
-    Words repeat, so each is encoded once and kept, up to ``CACHED_WORDS``.
-    Words of Latin letters go to the tokenizer's model piece by piece; all
-    others through the whole tokenizer, which also normalizes them.
+    Words repeat, so each is encoded once and kept; the first ``CACHED_WORDS``
+    are, among which the common ones soon are. Words of Latin letters go to the
+    tokenizer's model piece by piece; all others through the whole tokenizer,
+    which also normalizes them.
     """
 
     def __init__(self, path: str) -> None:
@@ -46,24 +47,31 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def piece(self, piece: str) -> bytes:
-        if piece not in self.pieces:
-            if len(self.pieces) >= CACHED_WORDS:
-                self.pieces.clear()
-            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-            self.pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return self.pieces[piece]
+        found = self.pieces.get(piece)
+        if found is None:
+            plain = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(plain)])
+            if len(self.pieces) < CACHED_WORDS:
+                self.pieces[piece] = found
+        return found
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        latin = max(word) < "ɐ" and "İ" not in word
-        self[word] = found = b"".join(map(self.piece, SPLIT.findall(word.lower()))) if latin else self.ids(word)
+        if not (word.isascii() or max(word) < "\u0250" and "\u0130" not in word):
+            found = self.ids(word)
+        elif word.isalpha():
+            found = self.piece(word.lower())
+        elif word[:-1].isalpha() and word[-1] in ".,":
+            found = self.piece(word[:-1].lower()) + self.piece(word[-1])
+        else:
+            found = b"".join(map(self.piece, SPLIT.findall(word.lower())))
+        if len(self) < CACHED_WORDS:
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split, but not to the tokenizer
             return self.ids(text)
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join([self[word] for word in text.split()])
 
 
 _encoders: dict[str, WordEncoder] = {}
