@@ -8,11 +8,11 @@ way to leave that many values of a chunk out: documents under the threshold
 always share a key. Pairs found this way are confirmed on their full shingle
 sets.
 
-Only the groups of linked documents are wanted, not all pairs, so copies and
-crowded keys stay linear: documents with equal shingle sets are compared as
-one; every member of a key is first compared with the key's smallest and
-largest id; and only members that are then still in different groups are
-compared with each other.
+Only the groups of linked documents are wanted, not all pairs. Documents with
+equal shingle sets count as one. Documents that share keys, directly or through
+others, form a cluster, and only documents of one cluster are compared: small
+clusters together in a task, large ones in blocks. A task tells which documents
+are connected, never all pairs.
 """
 
 from __future__ import annotations
@@ -27,9 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankcast.llm import text_arrays as ta
+from rankcast.llm.near_vectors import linked_parts
 from rankcast.llm.tables import components, written
 
 
+BLOCK = 300
+
+
 @dataclass(frozen=True)
 class Signature:
     """Shape of the signatures: at a similarity of 0.8 two of them differ in 12 of 60 values, with a deviation of 3."""
@@ -97,21 +101,64 @@ def index_keys(signed: DataFrame, shape: Signature) -> DataFrame:
     return signed.select("id", "signature").mapInArrow(keys, "key long, id long")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, shingle_size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have at least ``percent`` of their union in common."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in ta.slices(batches, "text_a", ta.SLICE_BYTES // 2):
-            n = part.num_rows
-            both = pa.concat_arrays([part.column("text_a"), part.column("text_b")]).take(pa.array(np.arange(2 * n).reshape(2, n).T.reshape(-1)))
-            sets, counts = shingle_sets(both, shingle_size)
-            total = counts.reshape(n, 2).sum(axis=1)
-            _, union = ta.distinct_sorted(sets, total)
-            yield part.select(["a", "b"]).filter(pa.array(100 * (total - union) >= percent * union))
+def common_counts(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many values each two sets have in common."""
+    values, column, number = np.unique(sets, return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(counts)), counts)
+    shared = number > 1
+    place = np.cumsum(shared) - 1
+    keep = shared[column]
+    row, column = row[keep], place[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(counts), len(counts)), np.float32)
+    for start in range(0, int(shared.sum()), 2048):
+        a, b = np.searchsorted(column, [start, start + 2048])
+        held = np.zeros((len(counts), 2048), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        out += held @ held.T
+    return out.astype(np.int64)
+
+
+def confirmed(clusters: DataFrame, texts: DataFrame, shingle_size: int, percent: int) -> DataFrame:
+    """(a, b) that connect the same documents as all pairs with ``percent`` of their union in common do.
+
+    ``clusters`` has ``id`` and ``component_id``; documents of one cluster are compared.
+    """
+    sizes = clusters.groupBy("component_id").agg(F.count("*").alias("members"))
+    small = max(1, clusters.count() // BLOCK)
+    blocks = F.ceil(F.col("members") / BLOCK)
+    placed = clusters.join(sizes, "component_id").withColumn("block", F.pmod(F.xxhash64("id"), blocks)).select(
+        "id",
+        "component_id",
+        F.explode(
+            F.when(blocks == 1, F.array(F.struct(F.lit(-1).cast("long").alias("cluster"), F.pmod(F.xxhash64("component_id"), F.lit(small)).alias("x"), F.lit(0).cast("long").alias("y"))))
+            .otherwise(
+                F.transform(
+                    F.sequence(F.lit(0).cast("long"), blocks - 1),
+                    lambda other: F.struct(F.col("component_id").alias("cluster"), F.least("block", other).alias("x"), F.greatest("block", other).alias("y")),
+                )
+            )
+        ).alias("task"),
+    )
 
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("component_id", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, cluster = group.column("id").to_numpy(), group.column("component_id").to_numpy()
+        sets, counts = shingle_sets(group.column("text"), shingle_size)
+        at = np.concatenate([[0], np.cumsum(counts)])
+        edges = np.flatnonzero(np.concatenate([[True], cluster[1:] != cluster[:-1], [True]]))
+        links = []
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            own = counts[start:stop]
+            common = common_counts(sets[at[start] : at[stop]], own)
+            first, _ = linked_parts(100 * common >= percent * (own[:, None] + own[None, :] - common))
+            links.append(np.stack([ids[start:stop], ids[start:stop][first]]))
+        a, b = np.concatenate(links, axis=1)
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    rows = placed.join(texts, "id").select("task", "id", "component_id", "text")
+    return rows.groupBy("task").applyInArrow(lambda group: compare(group.drop_columns(["task"])), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, shape: Signature = Signature()) -> DataFrame:
@@ -129,24 +176,11 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, s
     classes = written(signed.where("n_shingles > 0").groupBy(*sets).agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
 
     keys = index_keys(classes, shape)
-    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = written(keys.join(ends, "key"), "shared-keys")
-    members = shared.select("id").distinct()
-    texts = written(
-        docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(members, "id", "left_semi").dropDuplicates(["id"]),
-        "texts",
-    )
-    first = shared.select(F.col("low").alias("a"), F.col("id").alias("b")).union(shared.select("id", "high")).where("a < b").distinct()
-    links = written(confirmed(first, texts, shingle_size, percent), "links")
-
-    groups = components(links)
-    placed = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("part"))
-    split = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
-    open_keys = written(placed.join(split, "key"), "open-keys")
-    others = open_keys.select("key", F.col("id").alias("other"), F.col("part").alias("other_part"))
-    rest = open_keys.join(others, "key").where("part < other_part").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    rest = rest.distinct().join(first, ["a", "b"], "left_anti")
-    links = links.union(confirmed(rest, texts, shingle_size, percent))
+    ends = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
+    shared = written(keys.join(ends, "key").select("id", "low").distinct(), "shared-keys")
+    clusters = written(components(shared, "id", "low"), "clusters")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(clusters, "id", "left_semi").dropDuplicates(["id"])
+    links = confirmed(clusters, texts, shingle_size, percent)
 
     found = classes.select(*sets, "id").join(components(links), "id", "left").select(*sets, F.coalesce("component_id", "id").alias("component_id"))
     out = signed.select("doc_id", *sets).join(found, sets, "left")
