@@ -55,8 +55,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids array<int>) for every row with an id; a null text has no ids. Other columns are ignored."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
-    buckets = max(8, text_bytes(docs) // BUCKET_BYTES)
-    chunks = document_chunks(docs)
+    size = text_bytes(docs)
+    buckets = max(8, size // BUCKET_BYTES)
+    chunks = document_chunks(docs, size)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(shared.value.pattern).findall
@@ -97,7 +98,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["doc_id", "ids"])
 
     asked = chunks.mapInArrow(ask, "bucket long, chunk long, words binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "chunk long, words binary")
+    answers = asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, "chunk long, words binary")
     joined = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return joined.applyInArrow(lambda a, b: pa.Table.from_batches(assemble(a, b)), "doc_id long, ids array<int>")
 

@@ -34,8 +34,8 @@ def unpack(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
-def document_chunks(docs: DataFrame, size: int = CHUNK_BYTES) -> DataFrame:
-    """(chunk, documents): compressed runs of documents with about ``size`` bytes of text, dealt out by chunk.
+def document_chunks(docs: DataFrame, total: int, size: int = CHUNK_BYTES) -> DataFrame:
+    """(chunk, documents): compressed runs of documents with about ``size`` of the ``total`` bytes of text, dealt out by chunk.
 
     Only ``doc_id`` and ``text`` are kept; rows with a null id are left out.
     """
@@ -59,7 +59,7 @@ def document_chunks(docs: DataFrame, size: int = CHUNK_BYTES) -> DataFrame:
             yield row()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    return rows.mapInArrow(chunks, CHUNK_SCHEMA).repartition("chunk")
+    return rows.mapInArrow(chunks, CHUNK_SCHEMA).repartition(max(8, total // size), "chunk")
 
 
 def text_bytes(docs: DataFrame) -> int:

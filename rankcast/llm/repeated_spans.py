@@ -11,8 +11,8 @@ share their entry, so a *run* of windows moves as one.
    documents have too.
 2. Only runs under those go on. Suffixes are dealt out by their leading bytes,
    in ranges between sampled splitters; equal leading bytes are never divided,
-   so no string has to be compared across a boundary. Each range is sorted word
-   by word, and gives for every window the first document that holds it.
+   so no string has to be compared across a boundary. Each range is sorted and
+   gives for every window the first document that holds it.
 3. The answers return to the chunks, where covered bytes are removed.
 """
 
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,25 +94,23 @@ def chunk_runs(documents: pa.Table, length: int) -> Iterator[Runs]:
             yield Runs(part, length)
 
 
-def first_documents(texts: list[bytes], docs: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each run, the smallest document of each of its windows among all runs given.
+def first_documents(texts: list[bytes], docs: np.ndarray, length: int) -> np.ndarray:
+    """The smallest document of each run's windows among all runs given, run after run.
 
-    Windows are sorted eight bytes at a time, later bytes only ordering those that are still equal.
+    Windows are sorted by their leading eight bytes first; only a hash of the rest orders those that are still equal.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts])
     counts = sizes - length + 1
     starts = spans(np.cumsum(sizes) - sizes, counts)
-    rank = np.zeros(len(starts), np.int64)
-    for shift in [*range(0, length - 8, 8), length - 8]:
-        word = words_at(data, starts + shift)
-        order = np.lexsort((word, rank))
-        new = np.ones(len(order), bool)
-        new[1:] = (word[order][1:] != word[order][:-1]) | (rank[order][1:] != rank[order][:-1])
-        rank[order] = np.cumsum(new) - 1
-    smallest = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, rank, np.repeat(docs, counts))
-    return np.split(smallest[rank], np.cumsum(counts)[:-1])
+    leading, rest = words_at(data, starts), ta.span_hash(ta.prefix_hash(data), starts + 8, starts + length)
+    owners = np.repeat(docs, counts)
+    order = np.lexsort((rest, leading))
+    new = np.ones(len(order), bool)
+    new[1:] = (leading[order][1:] != leading[order][:-1]) | (rest[order][1:] != rest[order][:-1])
+    out = np.empty(len(order), np.int64)
+    out[order] = np.minimum.reduceat(owners[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return out
 
 
 def splitters(docs: DataFrame, ranges: int, length: int) -> np.ndarray:
@@ -138,9 +137,10 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     judged on the input, so removal in one document never changes another.
     Rows with the same id count as one document. Rows with a null id are left out.
     """
-    ranges = max(8, text_bytes(docs) // RANGE_BYTES)
+    size = text_bytes(docs)
+    ranges = max(8, size // RANGE_BYTES)
     bounds = splitters(docs, ranges, length)
-    chunks = document_chunks(docs)
+    chunks = document_chunks(docs, size)
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,10 +163,16 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     def shared(told: pa.Table) -> pa.Table:
         tables = [unpack(x.as_py()) for x in told.column("entries")]
         entries = [t.column("entry").to_numpy() for t in tables]
-        distinct, number = np.unique(np.concatenate(entries), return_counts=True)
-        twice = np.concatenate([t.column("twice").to_numpy() for t in tables])
-        known = np.union1d(distinct[number > 1], np.concatenate(entries)[twice])
-        return pa.table({"chunk": told.column("chunk"), "entries": pa.array([pack(pa.table({"entry": np.intersect1d(e, known)})) for e in entries], pa.binary())})
+        every = np.sort(np.concatenate(entries))
+        twice = [e[t.column("twice").to_numpy(zero_copy_only=False)] for e, t in zip(entries, tables, strict=True)]
+        known = np.unique(np.concatenate([every[1:][every[1:] == every[:-1]], *twice]))
+
+        def own(chunk: np.ndarray) -> bytes:
+            if len(known):
+                chunk = chunk[known[np.minimum(np.searchsorted(known, chunk), len(known) - 1)] == chunk]
+            return pack(pa.table({"entry": chunk if len(known) else chunk[:0]}))
+
+        return pa.table({"chunk": told.column("chunk"), "entries": pa.array([own(e) for e in entries], pa.binary())})
 
     def candidates(documents: pa.Table, answers: pa.Table) -> pa.Table:
         known = np.sort(np.concatenate([np.zeros(0, np.uint64), *(unpack(x.as_py()).column("entry").to_numpy() for x in answers.column("entries"))]))
@@ -200,15 +206,16 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         order = np.lexsort((docs_of, keys))
         order = order[np.concatenate([[True], keys[order][1:] != keys[order][:-1]])]
         keys, docs_of, entries = keys[order], docs_of[order], every.column("entry").to_numpy()[order]
-        found = [docs_of[i : i + 1] for i in range(len(order))]
         _, back, number = np.unique(entries, return_inverse=True, return_counts=True)
-        mixed = np.flatnonzero(number[back] > 1)
-        if len(mixed):
-            texts = every.column("text").take(pa.array(order[mixed])).to_pylist()
-            for i, own in zip(mixed, first_documents(texts, docs_of[mixed], length), strict=True):
-                found[i] = own
-        ends = np.cumsum([0, *map(len, found)])
-        answer = pa.table({"key": keys, "first": pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))})
+        mixed = number[back] > 1
+        counts = np.ones(len(order), np.int64)
+        texts = every.column("text").take(pa.array(order[mixed]))
+        counts[mixed] = pc.binary_length(texts).to_numpy() - length + 1
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        found = np.repeat(docs_of, counts)
+        if mixed.any():
+            found[spans(ends[:-1][mixed], counts[mixed])] = first_documents(texts.to_pylist(), docs_of[mixed], length)
+        answer = pa.table({"key": keys, "first": pa.LargeListArray.from_arrays(pa.array(ends), pa.array(found))})
         own_rows = [pa.array(np.searchsorted(keys, t.column("key").to_numpy())) for t in tables]
         return pa.table({"chunk": asked.column("chunk"), "firsts": pa.array([pack(answer.take(rows).combine_chunks()) for rows in own_rows], pa.binary())})
 
@@ -243,7 +250,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             out.append(pa.table({"doc_id": runs.ids, "n_bytes": sizes, "n_removed": removed, "n_spans": total(first), "kept": kept}))
         return pa.concat_tables(out)
 
-    known = chunks.mapInArrow(tell, "bucket long, chunk long, entries binary").groupBy("bucket").applyInArrow(shared, "chunk long, entries binary")
+    known = chunks.mapInArrow(tell, "bucket long, chunk long, entries binary").repartition(ranges, "bucket").groupBy("bucket").applyInArrow(shared, "chunk long, entries binary")
     asked = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(candidates, "range long, chunk long, runs binary")
-    answers = asked.groupBy("range").applyInArrow(firsts, "chunk long, firsts binary")
+    answers = asked.repartition(ranges, "range").groupBy("range").applyInArrow(firsts, "chunk long, firsts binary")
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
