@@ -19,12 +19,9 @@ from rankcast.llm.repeated_spans import remove_repeated_spans
 from rankcast.llm.tables import written
 
 
-def with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``changed`` (doc_id, new_text), which has a row for every id that changed."""
-    joined = docs.alias("d").join(changed.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"), "left")
-    new = F.col("c.new_text")
-    values = {"text": F.coalesce(new, F.col("d.text")), "n_chars": F.when(new.isNull(), F.col("d.n_chars")).otherwise(F.length(new)) if "n_chars" in docs.columns else None}
-    return joined.select(*[values[c].cast(docs.schema[c].dataType).alias(c) if c in values else F.col(f"d.`{c}`") for c in docs.columns])
+def with_length(docs: DataFrame) -> DataFrame:
+    """``n_chars``, where there is one, brought in line with the text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,16 +41,15 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     Bytes left of a character that was cut apart go too, and so does a document with nothing but white space left.
     """
-    left = remove_repeated_spans(docs).where("n_removed > 0")
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = left.select("doc_id", text.alias("new_text"))
-    return with_text(docs, changed).where(F.col("text").rlike(r"\S"))
+    left = remove_repeated_spans(docs).select("doc_id", text.alias("text")).dropDuplicates(["doc_id"])
+    joined = docs.drop("text").join(left, "doc_id").where(F.col("text").rlike(r"\S"))
+    return with_length(joined).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents with personal data replaced by its kind."""
-    masked = personal_data.mask_personal_data(docs, personal_data.train(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+    return with_length(personal_data.mask_personal_data(docs, personal_data.train(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
