@@ -30,7 +30,7 @@ from rankcast.llm import text_arrays as ta
 from rankcast.llm.chunks import document_chunks, pack, text_bytes, unpack
 
 GRAM = 16
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 SAMPLE_DOCUMENTS = 1000
 
 
