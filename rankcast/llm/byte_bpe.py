@@ -11,8 +11,9 @@ fixes.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -27,6 +28,40 @@ from rankcast.llm.chunks import document_chunks, pack, text_bytes, unpack
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BUCKET_BYTES = 16 << 20
 
+# The same splits for texts of Latin letters with the standard library's faster patterns, and what those would split otherwise.
+LATIN_PATTERN = r""" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+NOT_LATIN = re.compile("[\x1c-\x1f²³¹¼½¾\u0250-\U0010ffff]")
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """The function that splits a text into words."""
+    split = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return split
+    latin = re.compile(LATIN_PATTERN).findall
+    return lambda text: split(text) if NOT_LATIN.search(text) else latin(text)
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The given spans of ``flat``, one after another."""
+    return flat[np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))]
+
+
+def in_buckets(words: Iterable[str], buckets: int) -> list[list[str]]:
+    """Words by the bucket of their hash, sorted."""
+    out: list[list[str]] = [[] for _ in range(buckets)]
+    for word in sorted(words):
+        out[zlib.crc32(word.encode()) % buckets].append(word)
+    return out
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -60,16 +95,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     chunks = document_chunks(docs, size)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(shared.value.pattern).findall
+        split = splitter(shared.value.pattern)
         for batch in batches:
             for chunk, documents in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 distinct: set[str] = set()
                 for text in unpack(documents).column("text"):
                     distinct.update(split(text.as_py() or ""))
-                words: list[list[str]] = [[] for _ in range(buckets)]
-                for word in sorted(distinct):
-                    words[zlib.crc32(word.encode()) % buckets].append(word)
-                for bucket, own in enumerate(words):
+                for bucket, own in enumerate(in_buckets(distinct, buckets)):
                     if own:
                         yield pa.RecordBatch.from_pylist([{"bucket": bucket, "chunk": chunk, "words": pack(pa.table({"word": own}))}])
 
@@ -82,23 +114,31 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for word in own:
                 if word not in known:
                     known[word] = np.array(encoder.encode_single_piece(word.encode()), "<u4").tobytes()
-            out.append(pack(pa.table({"word": own, "ids": pa.array([known[w] for w in own], pa.binary())})))
-        return pa.table({"chunk": asked.column("chunk"), "words": pa.array(out, pa.binary())})
+            out.append(pack(pa.table({"ids": pa.array([known[w] for w in own], pa.binary())})))
+        return pa.table({"chunk": asked.column("chunk"), "bucket": asked.column("bucket"), "ids": pa.array(out, pa.binary())})
 
     def assemble(documents: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(shared.value.pattern).findall
-        known: dict[str, bytes] = {}
-        for words in answers.column("words"):
-            known.update(zip(*(c.to_pylist() for c in unpack(words.as_py()).columns), strict=True))
-        for packed in documents.column("documents"):
-            for batch in unpack(packed.as_py()).to_batches(max_chunksize=256):
-                ids = [b"".join(map(known.__getitem__, split(t or ""))) for t in batch.column("text").to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)]) // 4
-                flat = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)], ["doc_id", "ids"])
+        split, number = splitter(shared.value.pattern), Numbers()
+        parts = [b for packed in documents.column("documents") for b in unpack(packed.as_py()).to_batches(max_chunksize=256)]
+        texts = [[np.fromiter(map(number.__getitem__, split(t.as_py() or "")), np.int32) for t in part.column("text")] for part in parts]
+        told = dict(zip(answers.column("bucket").to_pylist(), answers.column("ids").to_pylist(), strict=True))
+        lengths, starts, flat, at = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64), [], 0
+        for bucket, own in enumerate(in_buckets(number, buckets)):
+            if own:
+                ids = unpack(told[bucket]).column("ids").to_pylist()
+                places = [number[w] for w in own]
+                lengths[places] = sizes = np.array([len(i) // 4 for i in ids])
+                starts[places] = at + np.cumsum(sizes) - sizes
+                flat.append(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
+                at += len(flat[-1])
+        every = np.concatenate([np.zeros(0, np.int32), *flat])
+        for part, words in zip(parts, texts, strict=True):
+            ids = [gathered(every, starts[w], lengths[w]) for w in words]
+            ends = np.cumsum([0, *map(len, ids)])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
 
     asked = chunks.mapInArrow(ask, "bucket long, chunk long, words binary")
-    answers = asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, "chunk long, words binary")
+    answers = asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, "chunk long, bucket long, ids binary")
     joined = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     return joined.applyInArrow(lambda a, b: pa.Table.from_batches(assemble(a, b)), "doc_id long, ids array<int>")
 
@@ -108,11 +148,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {rank: token for token, rank in shared.value.ranks.items()}
+        ranks = shared.value.ranks
+        sizes = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
+        tokens = sorted((rank, token) for token, rank in ranks.items())
+        sizes[[rank for rank, _ in tokens]] = [len(token) for _, token in tokens]
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(token for _, token in tokens), np.uint8)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                decoded = [None if ids is None else b"".join(map(table.__getitem__, ids)) for ids in part.column("ids").to_pylist()]
+                decoded = []
+                for ids in part.column("ids"):
+                    own = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
+                    if len(own) and (own.min() < 0 or not sizes[own].all()):
+                        raise ValueError("an id stands for no token")
+                    decoded.append(gathered(flat, starts[own], sizes[own]).tobytes() if ids.is_valid else None)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(lookup, "doc_id long, ids array<int>, decoded binary")
