@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,6 +35,24 @@ def write_table(
     writer.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], touched: DataFrame) -> None:
+    """Write the new content of every partition in ``touched``, which ``df`` holds in full.
+
+    A partition that is left without rows is overwritten with an empty file,
+    as a partitioned write alone would leave its old rows in place. ``df`` is
+    read more than once, so pass a checkpointed or written one.
+    """
+    write_table(df, path, partition_by=partition_by)
+    keys = list(partition_by)
+    emptied = touched.select(*keys).distinct().join(df.select(*keys).distinct(), keys, "left_anti")
+    if emptied.isEmpty():
+        return
+    files = df.sparkSession.read.schema(df.schema).parquet(path).select(*keys, F.col("_metadata.file_path").alias("file"))
+    folders = {r.file.rpartition("/")[0] for r in files.join(emptied, keys, "left_semi").select("file").distinct().collect()}
+    for folder in sorted(folders):
+        df.drop(*keys).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a written table with the given schema, columns in schema order.
 
