@@ -26,6 +26,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper 80% point of the standard normal, for bounds on fitted history days.
-_Z80 = 1.2815515655446004
-
 
 @dataclass(frozen=True)
 class ForecastOptions:
@@ -189,8 +187,9 @@ def predict_series(fit: FittedSeries, days: np.ndarray, seed: int) -> tuple[np.n
     yhat = mean_scaled * fit.scale
     opts = fit.options
     lo_q, hi_q = (1 - opts.interval_width) / 2, 1 - (1 - opts.interval_width) / 2
-    lower = yhat - _Z80 * fit.interval_sd * fit.scale
-    upper = yhat + _Z80 * fit.interval_sd * fit.scale
+    width = NormalDist().inv_cdf(hi_q)
+    lower = yhat - width * fit.interval_sd * fit.scale
+    upper = yhat + width * fit.interval_sd * fit.scale
     t = (days - fit.t0) / fit.span
     future = t > 1.0
     if future.any():

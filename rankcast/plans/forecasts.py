@@ -20,7 +20,8 @@ OPTIONS = ForecastOptions()
 
 def baseline(s: DataFrame, options: ForecastOptions = OPTIONS) -> DataFrame:
     """Forecast each app's observed series (uplift 0) with observed ranks attached."""
-    fc = forecast.forecast_series(s, ("app_id",), options).withColumn("uplift_pct", F.lit(0))
+    # The key seeds the simulated bounds, so it is the same here as among the scenarios.
+    fc = forecast.forecast_series(s.withColumn("uplift_pct", F.lit(0)), ("app_id", "uplift_pct"), options)
     return series.attach_observed(fc, s).select(*FORECAST.fieldNames())
 
 
