@@ -45,7 +45,8 @@ def storage_root(spark: SparkSession) -> str:
     configured = spark.conf.get(STORAGE_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    ckpt = checkpoint_dir(spark)
+    # The context's own checkpoint folder is new in every session; the configured one is where the next finds its tables.
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if ckpt:
         return ckpt.rstrip("/") + "/rankcast"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rankcast"
