@@ -11,6 +11,7 @@ counted at once. The result is exact.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,11 +56,12 @@ class CoverTree:
                 continue
             while bound > self.radius[node]:
                 bound /= 2
-            at, left, kids = self.start[node], members, []
+            at, left, kids = self.start[node], np.arange(len(members)), []
+            covered = distance(points[members] @ points[members].T) <= bound
             while len(left):
-                own = distance(points[left] @ points[left[0]]) <= bound
+                own = covered[left[0], left]
                 own[0] = True
-                self.order[at : at + own.sum()] = left[own]
+                self.order[at : at + own.sum()] = members[left[own]]
                 kids.append(len(self.start))
                 self.start.append(at)
                 self.stop.append(at := at + int(own.sum()))
@@ -100,6 +102,12 @@ def linked_pairs(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarr
         i, j = waiting.pop()
         rows, columns = a.below(i), b.below(j)
         cosine = a.points[a.centre[rows]] @ b.points[b.centre[columns]].T
+        farthest = reach + a.radius[rows].max() + b.radius[columns].max() + SLACK
+        close = cosine >= 1 - farthest**2 / 2
+        r, c = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        if not len(r):
+            continue
+        rows, columns, cosine = rows[r], columns[c], cosine[np.ix_(r, c)]
         apart, room = distance(cosine), a.radius[rows][:, None] + b.radius[columns][None, :]
         leaves = a.leaf[rows][:, None] & b.leaf[columns][None, :]
         linked = np.where(leaves, cosine >= threshold, apart + room <= reach - SLACK)
@@ -171,14 +179,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         cell, number = key[0].as_py(), key[1].as_py()
         own = (cell, number)
         pairs = [(min(own, other), max(own, other)) for c in partners[cell] for other in ((c, k) for k in range(cells[c][0]))]
-        ids, points = group.column("vec_id").to_numpy().tobytes(), b"".join(group.column("point").to_pylist())
+        ids = group.column("vec_id").to_numpy()
+        tree = pickle.dumps(CoverTree(np.frombuffer(b"".join(group.column("point").to_pylist()), np.float64).reshape(len(ids), -1)))
         names = [f"{x[0]}.{x[1]}-{y[0]}.{y[1]}" for x, y in pairs]
-        return pa.table({"pair": names, "second": [x != own for x, _ in pairs], "ids": pa.array([ids] * len(pairs), pa.binary()), "points": pa.array([points] * len(pairs), pa.binary())})
+        return pa.table({"pair": names, "second": [x != own for x, _ in pairs], "ids": pa.array([ids.tobytes()] * len(pairs), pa.binary()), "tree": pa.array([tree] * len(pairs), pa.binary())})
 
     def compare(pair: pa.Table) -> pa.Table:
         sides = pair.sort_by("second").to_pylist()
         ids = [np.frombuffer(s["ids"], np.int64) for s in sides]
-        trees = [CoverTree(np.frombuffer(s["points"], np.float64).reshape(len(i), -1)) for s, i in zip(sides, ids, strict=True)]
+        trees = [pickle.loads(s["tree"]) for s in sides]
         same = pair.column("pair")[0].as_py().split("-")
         if same[0] == same[1]:
             counts, _, within, _ = linked_pairs(trees[0], trees[0], threshold)
@@ -199,7 +208,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     block = F.expr("pmod(xxhash64(vec_id), element_at(parts, cast(cell + 1 as int)))").alias("block")
     parts = F.array(*[F.lit(cells.get(c, (1,))[0]) for c in range(sum(map(len, centres.values())) or 1)])
     dealt = placed.withColumn("parts", parts).select("vec_id", "point", "cell", block)
-    pairs = dealt.groupBy("cell", "block").applyInArrow(blocks, "pair string, second boolean, ids binary, points binary")
+    pairs = dealt.groupBy("cell", "block").applyInArrow(blocks, "pair string, second boolean, ids binary, tree binary")
     found = written(pairs.groupBy("pair").applyInArrow(compare, "vec_id long, n_links long, other long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("id", "vec_id")
