@@ -49,7 +49,7 @@ class WordEncoder(dict):
     def piece(self, piece: str) -> bytes:
         found = self.pieces.get(piece)
         if found is None:
-            plain = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+            plain = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(self.letters)
             found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(plain)])
             if len(self.pieces) < CACHED_WORDS:
                 self.pieces[piece] = found

@@ -108,6 +108,13 @@ def test_packing_keeps_every_id_once_without_gaps(docs, texts, empty):
     assert packing.pack_sequences(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_packing_encodes_every_low_character_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
+    for text in (f"{before}{chr(c)}ab" for c in range(0x250) for before in ("", "Ab", "ab. ")):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_best_fit_takes_the_tightest_window():
     sequences, offsets = packing.best_fit_decreasing(np.array([60, 50, 45, 40, 5]), 100)
     assert sequences.tolist() == [0, 1, 1, 0, 1]
