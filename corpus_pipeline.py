@@ -25,9 +25,11 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; texts without any letter go."""
-    found = language_id.identify(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents in a language that can be told; texts without any letter go.
+
+    Where no document names its language, all texts with a letter stay.
+    """
+    return language_id.with_known_language(docs, language_id.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -133,6 +133,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows, with all columns, whose text ``identify`` gives a language; every text with a letter if the model knows no language."""
+    letters = docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    if not model.languages:
+        return letters
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.array(shared.value.languages, object) != UNKNOWN
+        for part in ta.slices(batches):
+            yield part.filter(pa.array(told[shared.value.decode(gram_features(part.column("text")))[0]]))
+
+    return letters.mapInArrow(known, letters.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training, to measure accuracy on."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1

@@ -161,6 +161,21 @@ def test_languages_are_told_apart_on_held_out_texts(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(empty)).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay(spark, docs, texts):
+    want = {i for i, t in texts if any(c.isalpha() for c in t or "")}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).where("doc_id is not null")
+    for table in (unlabelled, docs.where("doc_id is not null")):
+        left = corpus_pipeline.keep_known_languages(spark, table, "")
+        assert left.columns == docs.columns
+        assert {r.doc_id for r in left.collect()} == want
+
+
+def test_documents_like_those_labelled_unknown_go(spark):
+    rows = [(i, prose(i, 30, lang), label) for i in range(100) for lang, label in [(("en", "en"), ("de", language_id.UNKNOWN))[i % 2]]]
+    left = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in left.collect()} == set(range(0, 100, 2))
+
+
 def test_codewords_survive_a_wrong_bit():
     codes = language_id.codewords(4)
     apart = [(codes[a] != codes[b]).sum() for a in range(4) for b in range(a)]
