@@ -6,7 +6,8 @@ value in another form. Every such part is a node of a conditional random field
 over the document. Neighbouring nodes share a potential, and so do distant
 nodes with the same ending digits or the same letters; loopy message passing
 then settles one label for all of them. The potentials are learned piece by
-piece from documents that the patterns have labelled.
+piece from documents that the patterns have labelled; a part that repeats a found
+value counts there as what it repeats.
 """
 
 from __future__ import annotations
@@ -81,11 +82,12 @@ def refuted(text: str) -> bool:
 
 @dataclass
 class Nodes:
-    """A document's candidates: spans, labels by pattern (0: none), whether the label is open, and the pairs that share a potential."""
+    """A document's candidates: spans, labels by pattern (0: none), whether the label is open, labels to learn from, and the pairs that share a potential."""
 
     spans: list[tuple[int, int]]
     labels: list[int]
     undecided: list[bool]
+    taught: list[int]
     shapes: list[str]
     chain: list[tuple[int, int]]
     skip: list[tuple[int, int]]
@@ -100,15 +102,18 @@ class Nodes:
                 at += 1
             labels.append(ordered[at][2] if at < len(ordered) and ordered[at][0] < end else 0)
         values = [text[a:b] for a, b in spans]
+        alike = [likeness(v) for v in values]
         last: dict[str, int] = {}
         skip = []
-        for i, value in enumerate(map(likeness, values)):
+        for i, value in enumerate(alike):
             if value in last:
                 skip.append((last[value], i))
             last[value] = i
         chain = [(i, i + 1) for i in range(len(spans) - 1)]
         undecided = [not label and not refuted(value) for label, value in zip(labels, values, strict=True)]
-        return Nodes(spans, labels, undecided, [shape(v) for v in values], chain, skip)
+        known = {v: label for v, label in zip(alike, labels, strict=True) if label and LABELS[label] != "ip"}  # an IP address is none without its dots
+        taught = [known.get(v, 0) if free else label for v, label, free in zip(alike, labels, undecided, strict=True)]
+        return Nodes(spans, labels, undecided, taught, [shape(v) for v in values], chain, skip)
 
 
 @dataclass(frozen=True)
@@ -179,9 +184,9 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> FieldModel:
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 nodes = Nodes.of(text or "", pattern_spans(text or ""))
-                counts.update(("shape", s, label, 0) for s, label in zip(nodes.shapes, nodes.labels, strict=True))
+                counts.update(("shape", s, label, 0) for s, label in zip(nodes.shapes, nodes.taught, strict=True))
                 for factor in ("chain", "skip"):
-                    counts.update((factor, "", nodes.labels[a], nodes.labels[b]) for a, b in getattr(nodes, factor))
+                    counts.update((factor, "", nodes.taught[a], nodes.taught[b]) for a, b in getattr(nodes, factor))
         if counts:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*((*k, n) for k, n in counts.items()), strict=True)], ["factor", "shape", "a", "b", "n"])
 

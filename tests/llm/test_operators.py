@@ -191,9 +191,9 @@ def test_personal_data_patterns_and_repeated_values(spark, empty):
     model = personal_data.train(table)
     found = by_id(personal_data.find_personal_data(table, model))
     assert len(found[1].base) == 4
-    assert [text[s.start : s.end] for s in found[1].spans if s not in found[1].base] in ([], ["(555) 555-0199"])
+    assert [text[s.start : s.end] for s in found[1].spans if s not in found[1].base] == ["(555) 555-0199"]
     masked = by_id(personal_data.mask_personal_data(table, model))
-    assert masked[99].text is None and "mail.example" not in masked[1].text and "4111111111111112" in masked[1].text
+    assert masked[99].text is None and "mail.example" not in masked[1].text and "555-0199" not in masked[1].text and "4111111111111112" in masked[1].text
     assert personal_data.find_personal_data(empty, personal_data.train(empty)).count() == 0
 
 
