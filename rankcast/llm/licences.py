@@ -1,10 +1,11 @@
-"""Licence notices in documents: a paragraph classifier whose answers a template must confirm.
+"""Licence notices in documents: a passage classifier whose answers a template must confirm.
 
 A multinomial logistic regression on sparse hashed words and word pairs tells a
-paragraph's licence family or that it is none. It is trained on the notices
+passage's licence family or that it is none. It is trained on the notices
 below, cut and mixed with ordinary paragraphs, and its confidence is calibrated
-on examples kept from training. A predicted family only counts if the paragraph
-also holds most of one of the family's notices.
+on examples kept from training. A predicted family only counts if the passage
+also holds most of one of the family's notices. Passages are windows of words in
+a paragraph, so a notice may be wrapped over lines or stand amid other text.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ BUCKETS = 1 << 11
 NONE = "none"
 PARAGRAPH_SAMPLE = 1000
 CONFIRMED = 0.7
+#: Words of a window for each word of the template, as comment signs and added words take room.
+ROOM = 1.25
 
 #: Common short notices of each licence family.
 NOTICES = {
@@ -119,12 +122,42 @@ def train(docs: DataFrame, sample: int = PARAGRAPH_SAMPLE) -> LicenceModel:
     return LicenceModel.fit([p for p, own in zip(paragraphs, gram_sets(paragraphs), strict=True) if len(own & known) < 2]) if paragraphs else LicenceModel.fit([])
 
 
+def notice_windows(place: np.ndarray, gram: np.ndarray, paragraph: np.ndarray, templates: list[tuple[np.ndarray, int]]) -> list[tuple[int, int]]:
+    """First and last word of passages that hold most of a template; of overlapping ones the fullest, then shortest.
+
+    Known grams come in text order with their word's ``place`` and its
+    ``paragraph``. A template is a flag for each known gram and a number of words.
+    """
+    found = []
+    for member, words in templates:
+        size, reach = int(member.sum()), int(ROOM * words) + 1
+        need = int(np.ceil(CONFIRMED * size - 1e-9))
+        own = np.flatnonzero(member[gram])
+        if len(own) < need:
+            continue
+        at, what, where = place[own], gram[own], paragraph[own]
+        begin = np.flatnonzero((at[need - 1 :] - at[: len(at) - need + 1] < reach) & (where[need - 1 :] == where[: len(at) - need + 1]))
+        ends = np.minimum(np.searchsorted(at, at[begin] + reach), np.searchsorted(where, where[begin], side="right"))
+        for a, b in zip(begin.tolist(), ends.tolist(), strict=True):
+            first = {g: p for g, p in zip(what[a:b][::-1].tolist(), at[a:b][::-1].tolist(), strict=True)}
+            if len(first) >= need:
+                stop = max(first.values())
+                found.append((-len(first) / size, stop - int(at[a]), int(at[a]), stop))
+    taken: set[int] = set()
+    out = []
+    for _, _, start, stop in sorted(found):
+        if taken.isdisjoint(range(start, stop + 1)):
+            taken.update(range(start, stop + 1))
+            out.append((start, stop))
+    return out
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Licence families that each document's paragraphs (lines) name.
+    """Licence families that each document names.
 
     Returns one row per input row: ``doc_id``, ``licences`` (families in
-    alphabetical order), ``n_notices`` (confirmed paragraphs), ``n_unknown``
-    (paragraphs that the classifier takes for a notice, but no template
+    alphabetical order), ``n_notices`` (confirmed passages), ``n_unknown``
+    (lines outside them that the classifier takes for a notice, but no template
     confirms) and ``confidence`` (the surest confirmed one's calibrated
     probability, null without any). A null text has none.
     """
@@ -133,6 +166,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = [gram_sets(notices) for notices in NOTICES.values()]
         known = np.sort(np.array(list(set().union(*(t for own in templates for t in own))), np.uint64))
+        flags = [(np.isin(known, np.array(list(t), np.uint64)), len(n.split())) for own, notices in zip(templates, NOTICES.values(), strict=True) for t, n in zip(own, notices, strict=True)]
         for part in ta.slices(batches):
             lines = pc.split_pattern(pc.fill_null(part.column("text"), ""), "\n")
             doc = np.repeat(np.arange(part.num_rows), np.diff(lines.offsets.to_numpy()))
@@ -140,19 +174,29 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
             hashes, counts = grams(flat)
             hits = np.isin(hashes, known)
             total = np.diff(np.concatenate([[0], np.cumsum(hits)])[np.concatenate([[0], np.cumsum(counts)])])
-            rows = np.flatnonzero(total >= 4)  # a notice's words alone; fewer can't be confirmed
+            line = np.repeat(np.arange(len(counts)), counts // 2)
+            paragraph = np.cumsum((counts == 0) | np.diff(doc, prepend=-1).astype(bool))[line]
+            wrapped = np.flatnonzero((line[1:] != line[:-1]) & (paragraph[1:] == paragraph[:-1]))
+            hashes[2 * wrapped + 1] = ta.mix(hashes[2 * wrapped] * ta.GOLDEN + hashes[2 * wrapped + 2])
+            hits[2 * wrapped + 1] = np.isin(hashes[2 * wrapped + 1], known)
+            at = np.flatnonzero(hits)
+            windows = notice_windows(at // 2, np.searchsorted(known, hashes[at]), paragraph[at // 2], flags)
             licences: list[set[str]] = [set() for _ in range(part.num_rows)]
             notices, unknown = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows, np.int64)
             sure = np.zeros(part.num_rows)
-            if len(rows):
-                own = gram_sets(flat.take(pa.array(rows)).to_pylist())
-                for i, grams_here, label, chance in zip(doc[rows], own, *shared.value.predict(own), strict=True):
+            if windows:
+                own = [set(hashes[2 * start : 2 * stop + 2].tolist()) for start, stop in windows]
+                for (start, stop), grams_here, label, chance in zip(windows, own, *shared.value.predict(own), strict=True):
                     if label and max(len(t & grams_here) / len(t) for t in templates[label - 1]) >= CONFIRMED:
+                        i = doc[line[start]]
                         licences[i].add(FAMILIES[label])
                         notices[i] += 1
                         sure[i] = max(sure[i], chance)
-                    elif label:
-                        unknown[i] += 1
+                        total[line[start] : line[stop] + 1] = 0
+            rows = np.flatnonzero(total >= 4)  # a notice's words alone
+            if len(rows):
+                labels, _ = shared.value.predict(gram_sets(flat.take(pa.array(rows)).to_pylist()))
+                np.add.at(unknown, doc[rows[labels > 0]], 1)
             confidence = pa.array(sure, mask=notices == 0)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([sorted(x) for x in licences], pa.list_(pa.string())), pa.array(notices), pa.array(unknown), confidence], ["doc_id", "licences", "n_notices", "n_unknown", "confidence"])
 

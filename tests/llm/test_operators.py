@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -218,6 +219,18 @@ def test_licences_need_a_template(spark, empty):
     assert licences.find_licences(empty, licences.train(empty)).count() == 0
 
 
+def test_wrapped_and_embedded_licence_notices_count(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    texts = [sign + ("\n" + sign).join(textwrap.wrap(notice, 70)) for notice in (mit, bsd, gpl) for sign in ("", "# ", " * ")]
+    texts += [f"{prose(1)} {mit} {prose(2)}", "Released under the MIT\nLicense. All rights\nreserved.", "Released under the\n\nMIT License."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = licences.train(spark.createDataFrame([(prose(i),) for i in range(50)], "text string"))
+    found = by_id(licences.find_licences(table, model))
+    assert [found[i].licences for i in range(len(texts))] == [["MIT"]] * 3 + [["BSD"]] * 3 + [["GPL"]] * 3 + [["MIT"], ["MIT", "proprietary"], []]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, docs, empty, tmp_path):
     left = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
