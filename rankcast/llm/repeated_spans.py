@@ -31,7 +31,9 @@ from rankcast.llm.chunks import document_chunks, pack, text_bytes, unpack
 
 GRAM = 16
 RANGE_BYTES = 8 << 20
-SAMPLE_DOCUMENTS = 1000
+#: Text to sample splitters from: a share of all, but at least so many bytes.
+SAMPLE_SHARE = 1 / 256
+SAMPLE_BYTES = 2 << 20
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -113,18 +115,25 @@ def first_documents(texts: list[bytes], docs: np.ndarray, length: int) -> np.nda
     return out
 
 
-def splitters(docs: DataFrame, ranges: int, length: int) -> np.ndarray:
-    """Leading bytes that divide a sample's suffixes evenly; the sample only affects how even the ranges are."""
+def splitters(docs: DataFrame, size: int, ranges: int, length: int) -> np.ndarray:
+    """Leading bytes that divide a sample's suffixes evenly; the sample only affects how even the ranges are.
+
+    It is drawn by a hash of the id from the whole table, whose texts have
+    ``size`` bytes, so the table's order doesn't matter and the sample grows
+    with the number of ranges.
+    """
+    share = max(SAMPLE_SHARE, SAMPLE_BYTES / max(1, size))
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ta.slices(batches):
             runs = Runs(part, length)
             which = np.arange(0, len(runs.starts), 50)
             if len(which):
-                yield pa.RecordBatch.from_arrays([pa.array(runs.leading(which).view(np.int64))], ["word"])
+                yield pa.RecordBatch.from_arrays([pa.array([runs.leading(which).tobytes()], pa.binary())], ["words"])
 
-    sample = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null").limit(SAMPLE_DOCUMENTS)
-    words = np.sort(np.array([r.word for r in sample.mapInArrow(leading, "word long").collect()], np.int64).view(np.uint64))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    words = np.sort(np.frombuffer(b"".join(bytes(r.words) for r in sample.mapInArrow(leading, "words binary").collect()), np.uint64))
     return np.unique(words[np.linspace(0, len(words) - 1, ranges + 1).astype(int)[1:-1]]) if len(words) else words
 
 
@@ -139,7 +148,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     size = text_bytes(docs)
     ranges = max(8, size // RANGE_BYTES)
-    bounds = splitters(docs, ranges, length)
+    bounds = splitters(docs, size, ranges, length)
     chunks = document_chunks(docs, size)
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

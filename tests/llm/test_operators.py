@@ -81,6 +81,12 @@ def test_repeated_spans_equal_brute_force(docs, texts, empty):
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_ranges_follow_the_whole_table_whatever_its_order(spark):
+    rows = [(i, prose(i) if i < 1500 else prose(i).translate({c: c + 0x3D0 for c in range(0x61, 0x7B)})) for i in range(3000)]
+    bounds = repeated_spans.splitters(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 1_500_000, 8, 50)
+    assert 3 <= (bounds >> np.uint64(56) >= 0x80).sum() <= 6  # the later half of the rows is Cyrillic
+
+
 def test_byte_bpe_equals_the_library_and_decodes(docs, texts, empty):
     vocabulary = byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
