@@ -1,7 +1,7 @@
 """Vectors within a cosine threshold, by a dual traversal of cover trees.
 
-On unit vectors a cosine bound is a bound on distance. Vectors are put into
-blocks around sampled centres. Every block gets a cover tree: nodes of one
+On unit vectors a cosine bound is a bound on distance. Equal vectors are merged
+into one that carries their number. Vectors are put into blocks around sampled centres. Every block gets a cover tree: nodes of one
 level are more than its radius apart, radii halve from level to level, and each
 node knows how far its farthest member lies. Two blocks, and then two nodes,
 are compared further only if their covering radii leave room for a pair under
@@ -41,9 +41,12 @@ def distance(cosine: np.ndarray | float) -> np.ndarray:
 
 
 class CoverTree:
-    """Nested nodes over the rows of ``points``; a node's members are ``order[start:stop]``, its own point the first."""
+    """Nested nodes over the rows of ``points``; a node's members are ``order[start:stop]``, its own point the first.
 
-    def __init__(self, points: np.ndarray) -> None:
+    ``weight`` is what each node's members count for together, given what each point does.
+    """
+
+    def __init__(self, points: np.ndarray, copies: np.ndarray) -> None:
         self.points, self.order = points, np.arange(len(points))
         self.start, self.stop, self.radius, self.children = [0], [len(points)], [2.0], [None]
         waiting = [(0, 2.0)]
@@ -74,6 +77,8 @@ class CoverTree:
         self.start, self.stop, self.radius = np.array(self.start), np.array(self.stop), np.array(self.radius)
         self.leaf = np.array([c is None for c in self.children])
         self.centre = self.order[self.start]
+        sums = np.concatenate([[0], np.cumsum(copies[self.order])])
+        self.weight = sums[self.stop] - sums[self.start]
 
     def below(self, node: int) -> np.ndarray:
         return np.array([node]) if self.leaf[node] else self.children[node]
@@ -117,7 +122,7 @@ def linked_pairs(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarr
         if not len(r):
             continue
         rows, columns, linked = rows[r], columns[c], linked[np.ix_(r, c)]
-        for tree, nodes, totals, most in ((a, rows, linked @ (b.stop - b.start)[columns], counts[0]), (b, columns, (a.stop - a.start)[rows] @ linked, counts[1])):
+        for tree, nodes, totals, most in ((a, rows, linked @ b.weight[columns], counts[0]), (b, columns, a.weight[rows] @ linked, counts[1])):
             np.add.at(most, tree.start[nodes], totals)
             np.add.at(most, tree.stop[nodes], -totals)
         row_part, column_part = linked_parts(linked)
@@ -145,6 +150,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where("vec_id is not null")
     sizes = F.size("embedding")
     usable = rows.where("embedding is not null and size(embedding) > 0 and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf')) and exists(embedding, x -> x <> 0)")
+    usable = usable.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     usable = written(usable.withColumn("width", sizes), "vectors")
     widths = {r.width: r.n for r in usable.groupBy("width").agg(F.count("*").alias("n")).collect()}
     centres = {}
@@ -163,26 +169,25 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
                 cell = cosine.argmax(axis=1)
                 near = distance(cosine[np.arange(len(cell)), cell])
                 data = pa.array([p.tobytes() for p in points], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("vec_id"), data, pa.array(cell + first[width]), pa.array(near)], ["vec_id", "point", "cell", "near"])
+                yield pa.RecordBatch.from_arrays([part.column("vec_id"), part.column("copies"), data, pa.array(cell + first[width]), pa.array(near)], ["vec_id", "copies", "point", "cell", "near"])
 
-    placed = usable.mapInArrow(place, "vec_id long, point binary, cell long, near double")
+    placed = usable.mapInArrow(place, "vec_id long, copies long, point binary, cell long, near double")
     cells = {r.cell: (max(1, round(r.n / BLOCK)), r.radius) for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("near").alias("radius")).collect()}
     reach = float(distance(threshold))
-    partners: dict[int, list[int]] = {c: [] for c in cells}
+    near_cells = []
     for width, points in centres.items():
-        own = [c for c in range(first[width], first[width] + len(points)) if c in cells]
-        apart = distance(points @ points.T)
-        for x in own:
-            partners[x] = [y for y in own if apart[x - first[width], y - first[width]] <= cells[x][1] + cells[y][1] + reach + SLACK]
-
-    def blocks(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        cell, number = key[0].as_py(), key[1].as_py()
-        own = (cell, number)
-        pairs = [(min(own, other), max(own, other)) for c in partners[cell] for other in ((c, k) for k in range(cells[c][0]))]
-        ids = group.column("vec_id").to_numpy()
-        tree = pickle.dumps(CoverTree(np.frombuffer(b"".join(group.column("point").to_pylist()), np.float64).reshape(len(ids), -1)))
-        names = [f"{x[0]}.{x[1]}-{y[0]}.{y[1]}" for x, y in pairs]
-        return pa.table({"pair": names, "second": [x != own for x, _ in pairs], "ids": pa.array([ids.tobytes()] * len(pairs), pa.binary()), "tree": pa.array([tree] * len(pairs), pa.binary())})
+        own = np.array([c for c in range(first[width], first[width] + len(points)) if c in cells], np.int64)
+        radius = np.array([cells[c][1] for c in own])
+        apart = distance(points @ points.T)[np.ix_(own - first[width], own - first[width])]
+        x, y = np.nonzero(np.triu(apart <= radius[:, None] + radius[None, :] + reach + SLACK) | np.eye(len(own), dtype=bool))
+        near_cells.append(np.stack([own[x], own[y]], axis=1))
+    both = np.concatenate([np.zeros((0, 2), np.int64), *near_cells])
+    blocks_of = np.array([[cells[c][0] for c in pair] for pair in both.tolist()], np.int64).reshape(-1, 2)
+
+    def tree(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        ids, copies = group.column("vec_id").to_numpy(), group.column("copies").to_numpy()
+        points = np.frombuffer(b"".join(group.column("point").to_pylist()), np.float64).reshape(len(ids), -1)
+        return pa.table({"cell": [key[0].as_py()], "block": [key[1].as_py()], "ids": pa.array([ids.tobytes()], pa.binary()), "tree": pa.array([pickle.dumps(CoverTree(points, copies))], pa.binary())})
 
     def compare(pair: pa.Table) -> pa.Table:
         sides = pair.sort_by("second").to_pylist()
@@ -207,11 +212,19 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     block = F.expr("pmod(xxhash64(vec_id), element_at(parts, cast(cell + 1 as int)))").alias("block")
     parts = F.array(*[F.lit(cells.get(c, (1,))[0]) for c in range(sum(map(len, centres.values())) or 1)])
-    dealt = placed.withColumn("parts", parts).select("vec_id", "point", "cell", block)
-    pairs = dealt.groupBy("cell", "block").applyInArrow(blocks, "pair string, second boolean, ids binary, tree binary")
+    dealt = placed.withColumn("parts", parts).select("vec_id", "copies", "point", "cell", block)
+    trees = written(dealt.groupBy("cell", "block").applyInArrow(tree, "cell long, block long, ids binary, tree binary"), "trees")
+    table = pa.table({"x": both[:, 0], "y": both[:, 1], "in_x": blocks_of[:, 0], "in_y": blocks_of[:, 1]})
+    pairs = vectors.sparkSession.createDataFrame(table).withColumn("i", F.explode(F.expr("sequence(0L, in_x - 1)"))).withColumn("j", F.explode(F.expr("sequence(0L, in_y - 1)"))).where("x < y or i <= j")
+    name = F.concat_ws("-", F.concat_ws(".", "x", "i"), F.concat_ws(".", "y", "j")).alias("pair")
+    sides = pairs.select(name, F.lit(False).alias("second"), F.col("x").alias("cell"), F.col("i").alias("block"))
+    sides = sides.union(pairs.where("x < y or i < j").select(name, F.lit(True), "y", "j"))
+    pairs = trees.join(sides, ["cell", "block"]).select("pair", "second", "ids", "tree")
     found = written(pairs.groupBy("pair").applyInArrow(compare, "vec_id long, n_links long, other long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("id", "vec_id")
-    out = rows.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    merged = usable.join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    merged = merged.select("embedding", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    out = rows.join(merged, "embedding", "left")
     component = F.coalesce("component_id", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))

@@ -142,6 +142,23 @@ def test_near_vectors_equal_all_pairs(spark):
     assert {i: r.component_id for i, r in found.items()} == groups(list(range(len(vectors))), linked)
 
 
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 16)
+    base = np.random.default_rng(4).normal(size=(60, 8))
+    rows = np.concatenate([base, base[:20] + 0.05, np.repeat(base[:1], 300, axis=0)])
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    written, tables = near_vectors.written, {}
+    monkeypatch.setattr(near_vectors, "written", lambda df, job: tables.setdefault(job, written(df, job)))
+    found = by_id(near_vectors.near_vectors(table), "vec_id")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    linked = {(int(a), int(b)) for a, b in zip(*np.nonzero(near), strict=True) if a < b}
+    assert [found[i].n_links for i in range(len(rows))] == (near.sum(axis=1) - 1).tolist()
+    assert {i: r.component_id for i, r in found.items()} == groups(list(range(len(rows))), linked)
+    assert tables["vectors"].count() == 80
+    assert tables["trees"].count() == tables["trees"].select("cell", "block").distinct().count() > 1
+
+
 def test_fingerprints_estimate_resemblance(docs, texts, empty):
     found = by_id(fingerprints.compare_with_next(docs))
     order = sorted(texts, reverse=True)
