@@ -24,12 +24,27 @@ def with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The same rows, with an id for every text.
+
+    Later stages tell documents apart by ``doc_id``. Of different texts under
+    one id, one keeps it; the others, and texts without an id, get a hash of
+    the id and text. Rows that repeat both still share their id.
+    """
+    text = F.xxhash64("text")
+    shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("keeps_id"), F.max(text).alias("last")).where("keeps_id <> last")
+    marked = docs.join(written(shared.drop("last"), "shared-ids"), "doc_id", "left")
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).cast(docs.schema["doc_id"].dataType)
+    return marked.withColumn("doc_id", F.when(F.col("doc_id").isNull() | (F.col("keeps_id") != text), own).otherwise(F.col("doc_id"))).select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that can be told; texts without any letter go.
 
     Where no document names its language, all texts with a letter stay.
+    Every text gets an id of its own here.
     """
-    return language_id.with_known_language(docs, language_id.train(docs))
+    return with_own_ids(language_id.with_known_language(docs, language_id.train(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

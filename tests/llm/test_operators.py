@@ -194,6 +194,16 @@ def test_unlabelled_documents_with_letters_stay(spark, docs, texts):
         assert {r.doc_id for r in left.collect()} == want
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    rows = [(1, prose(1)), (1, prose(2)), (1, prose(2)), (2, prose(3)), (None, prose(4)), (None, prose(5))]
+    left = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        left = corpus_pipeline.written(stage(spark, left, ""), "stage")
+    found = left.collect()
+    assert sorted(r.text for r in found) == sorted({t for _, t in rows})
+    assert len({r.doc_id for r in found}) == 5 and {1, 2} <= {r.doc_id for r in found}
+
+
 def test_documents_like_those_labelled_unknown_go(spark):
     rows = [(i, prose(i, 30, lang), label) for i in range(100) for lang, label in [(("en", "en"), ("de", language_id.UNKNOWN))[i % 2]]]
     left = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
