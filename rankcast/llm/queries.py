@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankcast.llm.byte_bpe import Vocabulary, decode, encode
+from rankcast.llm.collocations import find_collocations
 from rankcast.llm.fingerprints import compare_with_next
 from rankcast.llm.importance import resample
 from rankcast.llm.language_id import held_out, identify, train
@@ -20,6 +21,10 @@ from rankcast.llm.personal_data import KINDS, find_personal_data
 from rankcast.llm.personal_data import train as train_field
 from rankcast.llm.repeated_spans import remove_repeated_spans
 from rankcast.llm.tables import written
+from rankcast.llm.url_rules import judge_urls
+from rankcast.llm.whitening import whiten
+
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +101,19 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families named in every document."""
     docs = documents(spark, folder)
     return find_licences(docs, train_licences(docs))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path and verdict of every page's url under the allow and block rules."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return find_collocations(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four largest principal components of every embedding, scaled to unit variance."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet")).withColumn("deviation", F.col("deviation").cast("long"))
