@@ -16,6 +16,7 @@ word, so results are exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -92,10 +93,21 @@ def slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def packed(reached: np.ndarray) -> bytes:
+    """The table of slots as tasks get it; most slots are empty, so it is small."""
+    return zlib.compress(reached.tobytes(), 1)
+
+
+def unpacked(table: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table), np.uint8)
+
+
 def scan(shard: DataFrame, reached: np.ndarray, step: int, longest: int) -> DataFrame:
     """Counts of the phrases that are due in this scan: (phrase, size, last, n), ``last`` being the last scan of its cycle."""
+    table = packed(reached)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = unpacked(table)
         for lang, words, ids in chunk_rows(batches):
             start = np.zeros(len(ids), np.int16)
             for size, hashes, whole in phrase_hashes(lang, words, ids, longest):
@@ -132,8 +144,10 @@ def frequent_slots(shards: DataFrame, least: int, longest: int) -> np.ndarray:
 
 def exact_counts(shards: DataFrame, reached: np.ndarray, least: int, longest: int) -> DataFrame:
     """(lang, phrase, size, f) of every phrase with at least ``least`` occurrences, and with size 0 the number of all words."""
+    table = packed(reached)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = unpacked(table)
         for lang, words, ids in chunk_rows(batches):
             phrases, sizes, counts = [b""], [0], [int((ids >= 0).sum())]
             for size, hashes, whole in phrase_hashes(lang, words, ids, longest):
