@@ -17,6 +17,7 @@ word, so results are exact.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,8 @@ from rankcast.session import new_run_dir
 SHARDS = 3
 SLOT_BITS = 24
 NEVER = 255
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 12 << 20
+MOST_HELD = 500_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_WORDS = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
 
@@ -60,37 +62,40 @@ def word_shards(docs: DataFrame, path: str) -> DataFrame:
             langs = part.column("lang")
             for lang in langs.unique().to_pylist():
                 words, ids = split_words(part.filter(pc.equal(langs, lang)).column("text"))
+                texts = np.array([lang, *(w.decode("latin-1") for w in words.to_pylist())], object)
+                known = pd.util.hash_array(texts, categorize=False)
+                hashes = ta.mix(known[1:] + ta.mix(known[:1])).tobytes()
                 shard = (shard + 1) % SHARDS
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([words.to_pylist()], pa.list_(pa.binary())), pa.array([ids.tobytes()], pa.binary()), pa.array([shard], pa.int32())], ["lang", "words", "ids", "shard"])
+                row = [pa.array([lang]), pa.array([words.to_pylist()], pa.list_(pa.binary())), *(pa.array([data], pa.binary()) for data in (hashes, ids.tobytes())), pa.array([shard], pa.int32())]
+                yield pa.RecordBatch.from_arrays(row, ["lang", "words", "hashes", "ids", "shard"])
 
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    schema = "lang string, words array<binary>, ids binary, shard int"
+    schema = "lang string, words array<binary>, hashes binary, ids binary, shard int"
     rows.mapInArrow(encode, schema).write.partitionBy("shard").option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Language, distinct words and word numbers of each chunk."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            words = np.array(batch.column("words")[i].as_py() + [b""], object)
-            yield batch.column("lang")[i].as_py(), words, np.frombuffer(batch.column("ids")[i].as_py(), np.int32)
+def slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def phrase_hashes(lang: str, words: np.ndarray, ids: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, the hash of the phrase that starts at each place, and whether it lies within one piece."""
-    texts = np.array([lang, *(w.decode("latin-1") for w in words)], object)
-    known = pd.util.hash_array(texts, categorize=False)
-    single = ta.mix(known[1:] + ta.mix(known[:1]))[ids]
-    hashes, whole = single, ids >= 0
+def candidates(chunk: dict, reached: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of each length whose subphrases have reached the least count: length, places, hashes, and the first scan that counts each."""
+    ids = np.frombuffer(chunk["ids"], np.int32)
+    places = np.flatnonzero(ids >= 0)
+    single = np.zeros(len(ids), np.uint64)
+    single[places] = np.frombuffer(chunk["hashes"], np.uint64)[ids[places]]
+    hashes, start = single[places], np.zeros(len(places), np.int16)
     for size in range(1, longest + 1):
-        yield size, hashes, whole
-        hashes = ta.mix(hashes[:-1] * ta.GOLDEN + single[size:])
-        whole = whole[:-1] & (ids[size:] >= 0)
-
-
-def slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        yield size, places, hashes, start
+        # No phrase counts as reached before its own count began, whatever else is in its slot.
+        own = np.maximum(reached[slots(hashes)], start)
+        known = np.full(len(ids) + 1, NEVER, np.int16)
+        known[places] = own
+        both = np.maximum(own, known[places + 1])
+        kept = both < NEVER
+        places, start = places[kept], both[kept] + np.int16(1)
+        hashes = ta.mix(hashes[kept] * ta.GOLDEN + single[places + size])
 
 
 def packed(reached: np.ndarray) -> bytes:
@@ -108,23 +113,21 @@ def scan(shard: DataFrame, reached: np.ndarray, step: int, longest: int) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = unpacked(table)
-        for lang, words, ids in chunk_rows(batches):
-            start = np.zeros(len(ids), np.int16)
-            for size, hashes, whole in phrase_hashes(lang, words, ids, longest):
-                due = whole & (start <= step) & (step < start + SHARDS)
+        for chunk in (row for batch in batches for row in batch.to_pylist()):
+            for size, _, hashes, start in candidates(chunk, reached, longest):
+                due = (start <= step) & (step < start + SHARDS)
                 phrases, first, n = np.unique(hashes[due], return_index=True, return_counts=True)
                 last = start[due][first] + SHARDS - 1
                 yield pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(np.full(len(n), size, np.int16)), pa.array(last.astype(np.int16)), pa.array(n.astype(np.int64))], ["phrase", "size", "last", "n"])
-                known = reached[slots(hashes)].astype(np.int16)
-                start = np.maximum(known[:-1], known[1:]) + np.int16(1)
 
-    return shard.mapInArrow(count, "phrase long, size short, last short, n long")
+    return shard.select("hashes", "ids").mapInArrow(count, "phrase long, size short, last short, n long")
 
 
 def frequent_slots(shards: DataFrame, least: int, longest: int) -> np.ndarray:
     """Slots of all phrases with at least ``least`` occurrences: the scan in which each was first reached, else ``NEVER``."""
     reached = np.full(1 << SLOT_BITS, NEVER, np.uint8)
-    slot = F.shiftrightunsigned("phrase", 64 - SLOT_BITS)
+    slot = F.when(F.col("n") >= least, F.shiftrightunsigned("phrase", 64 - SLOT_BITS))
+    grows = F.when(F.col("size") < longest, F.col("last"))
     open_counts, step, final = None, 0, SHARDS - 1
     while step <= final:
         counts = scan(shards.where(F.col("shard") == step % SHARDS), reached, step, longest)
@@ -132,11 +135,12 @@ def frequent_slots(shards: DataFrame, least: int, longest: int) -> np.ndarray:
             counts = counts.union(open_counts)
         counts = written(counts.groupBy("phrase", "size", "last").agg(F.sum("n").alias("n")), "phrase-counts")
         # One row for each slot at most, whatever the corpus.
-        new = counts.where(F.col("n") >= least).groupBy(slot.alias("slot")).agg(F.min("size").alias("size")).toArrow().to_pandas()
-        new = new[reached[new["slot"]] == NEVER]
-        reached[new["slot"]] = step
-        if (new["size"] < longest).any():
-            final = step + SHARDS
+        new = counts.groupBy(slot.alias("slot")).agg(F.max(grows).alias("last")).toArrow().to_pandas()
+        found = new["slot"].dropna().astype(np.int64)
+        reached[found[reached[found] == NEVER]] = step
+        # A longer phrase may start one scan after its parts did, or after they reached the least count.
+        if new["last"].notna().any():
+            final = max(final, int(new["last"].max()) + 1, step + SHARDS if len(new.dropna()) else 0)
         open_counts = counts.where((F.col("n") < least) & (F.col("last") > step))
         step += 1
     return reached
@@ -146,23 +150,32 @@ def exact_counts(shards: DataFrame, reached: np.ndarray, least: int, longest: in
     """(lang, phrase, size, f) of every phrase with at least ``least`` occurrences, and with size 0 the number of all words."""
     table = packed(reached)
 
+    def rows(totals: Counter) -> pa.RecordBatch:
+        langs, phrases, sizes = zip(*totals, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(langs), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int16()), pa.array(totals.values(), pa.int64())], ["lang", "phrase", "size", "f"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = unpacked(table)
-        for lang, words, ids in chunk_rows(batches):
-            phrases, sizes, counts = [b""], [0], [int((ids >= 0).sum())]
-            for size, hashes, whole in phrase_hashes(lang, words, ids, longest):
-                at = np.flatnonzero(whole & (reached[slots(hashes)] != NEVER))
+        totals: Counter = Counter()
+        for chunk in (row for batch in batches for row in batch.to_pylist()):
+            ids, words, lang = np.frombuffer(chunk["ids"], np.int32), np.array([*chunk["words"], b""], object), chunk["lang"]
+            totals[lang, b"", 0] += int((ids >= 0).sum())
+            for size, places, hashes, _ in candidates(chunk, reached, longest):
+                at = places[reached[slots(hashes)] != NEVER]
                 code = ids[at].astype(np.int64)
                 for i in range(1, size):
-                    code = np.unique(code, return_inverse=True)[1] * (len(words) + 1) + ids[at + i]
+                    code = np.unique(code, return_inverse=True)[1] * len(words) + ids[at + i]
                 _, first, n = np.unique(code, return_index=True, return_counts=True)
-                phrases += map(b" ".join, words[ids[at[first][:, None] + np.arange(size)]].tolist())
-                sizes += [size] * len(n)
-                counts += n.tolist()
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(sizes)), pa.array(phrases, pa.binary()), pa.array(sizes, pa.int16()), pa.array(counts, pa.int64())], ["lang", "phrase", "size", "f"])
-
-    rows = shards.mapInArrow(count, "lang string, phrase binary, size short, f long")
-    totals = rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("f").alias("f"))
+                for phrase, times in zip(words[ids[at[first][:, None] + np.arange(size)]].tolist(), n.tolist(), strict=True):
+                    totals[lang, b" ".join(phrase), size] += times
+            if len(totals) >= MOST_HELD:
+                yield rows(totals)
+                totals.clear()
+        if totals:
+            yield rows(totals)
+
+    found = shards.drop("shard").mapInArrow(count, "lang string, phrase binary, size short, f long")
+    totals = found.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "size").agg(F.sum("f").alias("f"))
     return totals.where((F.col("f") >= least) | (F.col("size") == 0))
 
 
