@@ -7,15 +7,22 @@ absolute value. Changepoints ``s_j`` are spread by row over the first 80% of
 the history; weekly terms apply once the span reaches 14 days and yearly
 terms once it reaches 730. Priors: ``k, m ~ N(0, 5^2)``, ``delta ~
 Laplace(0, 0.3)``, Fourier weights ``~ N(0, 10^2)``, noise sd ``~ half-N(0,
-0.5^2)``. The fit is the posterior mode, found by alternating a reweighted
-ridge solve (the Laplace prior as an adaptive L2 weight) with the closed-form
-noise update. Bounds are the 10th and 90th percentiles of simulated outcomes:
-observation noise plus, beyond the history, new slope changes at the
-historical rate sized ``Laplace(0, mean |delta|)``. The noise of the bounds
-is the residual sd over ``n`` minus the fit's effective degrees of freedom
-(never below the fitted sd), as a fit with many changepoints absorbs part
-of the noise and would otherwise give bounds that are too narrow. Draws are seeded from a
-stable hash of the series key, so any partitioning gives the same numbers.
+0.5^2)``.
+
+The fit is a posterior mode. For a given noise sd it is a convex problem,
+solved exactly by an active set of changepoints (``solve_trend``), and the
+noise sd then has a closed form; the two alternate, from the noise around a
+straight line downwards, until the noise stays. Series of few points can be
+fitted without error, so the noise has a floor.
+
+Bounds are the 10th and 90th percentiles of simulated outcomes: observation
+noise plus, beyond the history, new slope changes at the historical rate sized
+``Laplace(0, mean |delta|)``. A fit to its own history is surer than its
+forecasts deserve, so the outcomes are spread by what the series' own past
+shows: the model is fitted again at earlier origins, and the forecast errors
+there, in units of the expected spread, give the factor (``widening``). Draws
+are seeded from a stable hash of the series key, so any partitioning gives the
+same numbers.
 
 Spark parallelises the fits: one group per series through
 ``applyInPandas``; a group is one daily series, bounded by its span in days.
@@ -48,13 +55,10 @@ class ForecastOptions:
     uncertainty_samples: int = 1000
     weekly_order: int = 3
     yearly_order: int = 10
-    max_iter: int = 60
     sigma_floor: float = 1e-3
-    # Noise of the bounds: "effective_dof" divides the residual sum of squares
-    # by n minus the fit's effective degrees of freedom; "posterior_mode"
-    # uses the fitted noise sd, which many changepoints drive too low.
-    interval_noise: str = "effective_dof"
-    tol: float = 1e-7
+    # Earlier origins at which the bounds are tried out, none of them before this many points.
+    calibration_origins: int = 8
+    calibration_history: int = 14
 
 
 @dataclass
@@ -69,11 +73,9 @@ class FittedSeries:
     yearly: bool
     options: ForecastOptions
     constant: float | None = None
-    noise_sd: float | None = None
-
-    @property
-    def interval_sd(self) -> float:
-        return self.sigma if self.noise_sd is None else self.noise_sd
+    # Noise sd over the points left when the fit's own terms are taken off, never below ``sigma``.
+    interval_sd: float = 0.0
+    widening: float = 1.0
 
     @property
     def deltas(self) -> np.ndarray:
@@ -101,6 +103,46 @@ def _design(fit: FittedSeries, days: np.ndarray) -> np.ndarray:
     return np.hstack(parts)
 
 
+def solve_trend(gram: np.ndarray, target: np.ndarray, kinks: np.ndarray, penalty: float, theta: np.ndarray) -> np.ndarray:
+    """The exact minimum of ``theta' gram theta / 2 - target' theta + penalty * sum |theta[kinks]|``.
+
+    An active set from ``theta`` on: solve for the coefficients in use with
+    their signs held, stop at the first that would change its sign and take it
+    out, and otherwise bring in the unused one whose slope exceeds the penalty
+    most. None does at the minimum.
+    """
+    theta = theta.copy()
+    sign = np.zeros(len(theta))
+    sign[kinks] = np.sign(theta[kinks])
+    used = sign != 0
+    used[np.setdiff1d(np.arange(len(theta)), kinks)] = True
+    refused = np.zeros(len(theta), dtype=bool)
+    slack = 1e-9 * penalty + 1e-13 * float(np.abs(target).max())
+    while True:
+        idx = np.flatnonzero(used)
+        best = np.linalg.solve(gram[np.ix_(idx, idx)], target[idx] - penalty * sign[idx])
+        now = theta[idx]
+        crossing = np.flatnonzero((sign[idx] != 0) & (best * sign[idx] <= 0))
+        if len(crossing):
+            shares = now[crossing] / (now[crossing] - best[crossing])
+            share = float(shares.min())
+            theta[idx] = now + share * (best - now)
+            out = idx[crossing[shares <= share]]
+            theta[out], sign[out], used[out] = 0.0, 0.0, False
+            # One that leaves without any progress would only come back.
+            refused = refused & (share == 0)
+            refused[out] |= share == 0
+            continue
+        theta[idx] = best
+        slope = np.abs(target - gram @ theta)
+        slope[used | refused] = 0.0
+        worst = int(np.argmax(slope))
+        if slope[worst] <= penalty + slack:
+            return theta
+        used[worst] = True
+        sign[worst] = np.sign(target[worst] - gram[worst] @ theta)
+
+
 def fit_series(days: np.ndarray, y: np.ndarray, options: ForecastOptions = ForecastOptions()) -> FittedSeries | None:
     """Posterior-mode fit of one series; ``days`` are whole days since 1970-01-01.
 
@@ -117,79 +159,79 @@ def fit_series(days: np.ndarray, y: np.ndarray, options: ForecastOptions = Forec
         return None
     if np.ptp(y) == 0:
         return FittedSeries(t0, span, 1.0, np.empty(0), np.zeros(2), 0.0, False, False, options, constant=float(y[0]))
-    scale = float(np.max(np.abs(y))) or 1.0
+    scale = float(np.max(np.abs(y)))
     ys = y / scale
     t = (days - t0) / span
     hist_size = int(np.floor(n * options.changepoint_range))
     n_cp = min(options.n_changepoints, hist_size - 1)
-    if n_cp > 0:
-        idx = np.linspace(0, hist_size - 1, n_cp + 1).round().astype(int)[1:]
-        changepoints = t[idx]
-    else:
-        changepoints = np.empty(0)
-    gaps = np.diff(days)
-    weekly = span >= 14 and gaps.min() < 7
-    yearly = span >= 730 and gaps.min() < 365
-    fit = FittedSeries(t0, span, scale, changepoints, np.empty(0), 0.0, weekly, yearly, options)
+    changepoints = t[np.linspace(0, hist_size - 1, n_cp + 1).round().astype(int)[1:]] if n_cp > 0 else np.empty(0)
+    fit = FittedSeries(t0, span, scale, changepoints, np.empty(0), 0.0, span >= 14, span >= 730, options)
     X = _design(fit, days)
-    p = X.shape[1]
-    n_d = len(changepoints)
-    base_prec = np.full(p, 1.0 / options.seasonality_prior_scale**2)
-    base_prec[:2] = 1.0 / options.trend_prior_scale**2
-    tau = options.changepoint_prior_scale
-    prec = base_prec.copy()
-    prec[2 : 2 + n_d] = 1.0 / (2.0 * tau**2)
-    XtX = X.T @ X
-    Xty = X.T @ ys
-    slope = (ys[-1] - ys[0]) / (t[-1] - t[0])
-    resid = ys - (ys[0] + slope * (t - t[0]))
-    sigma2 = max(float(np.mean(resid**2)), options.sigma_floor**2)
+    kinks = np.arange(2, 2 + len(changepoints))
+    precision = np.full(X.shape[1], 1.0 / options.seasonality_prior_scale**2)
+    precision[:2] = 1.0 / options.trend_prior_scale**2
+    precision[kinks] = 0.0
+    gram, target = X.T @ X, X.T @ ys
+    line = np.polynomial.Polynomial.fit(t, ys, 1)
+    sigma2 = max(float(np.mean((ys - line(t)) ** 2)), options.sigma_floor**2)
     s2 = options.sigma_prior_scale**2
-    theta = np.zeros(p)
-    diagonal = np.diag_indices(p)
-    for _ in range(options.max_iter):
-        A = XtX.copy()
-        A[diagonal] += sigma2 * prec
-        try:
-            new_theta = np.linalg.solve(A, Xty)
-        except np.linalg.LinAlgError:
-            new_theta = np.linalg.lstsq(A, Xty, rcond=None)[0]
-        rss = float(np.sum((ys - X @ new_theta) ** 2))
+    theta = np.zeros(X.shape[1])
+    while True:
+        theta = solve_trend(gram + np.diag(sigma2 * precision), target, kinks, sigma2 / options.changepoint_prior_scale, theta)
+        rss = float(np.sum((ys - X @ theta) ** 2))
         # Mode of the noise sd given the fit: RSS/(2s^2) + n log s + s^2/(2 s2).
-        sigma2 = max((-n * s2 + np.sqrt((n * s2) ** 2 + 4.0 * s2 * rss)) / 2.0, options.sigma_floor**2)
-        if n_d:
-            prec[2 : 2 + n_d] = 1.0 / (tau * np.maximum(np.abs(new_theta[2 : 2 + n_d]), 1e-6))
-        moved = np.max(np.abs(new_theta - theta))
-        theta = new_theta
-        if moved < options.tol:
+        new = max((-n * s2 + np.sqrt((n * s2) ** 2 + 4.0 * s2 * rss)) / 2.0, options.sigma_floor**2)
+        # Less noise means a closer fit and so less noise again: from above, it falls to the largest value that stays.
+        if new >= sigma2 * (1 - 1e-9):
             break
-    fit.theta = theta
-    fit.sigma = float(np.sqrt(sigma2))
-    if options.interval_noise == "effective_dof":
-        A = XtX.copy()
-        A[diagonal] += sigma2 * prec
-        # Trace of the smoother matrix X A^-1 X' = trace(A^-1 X'X).
-        dof = float(np.trace(np.linalg.lstsq(A, XtX, rcond=None)[0]))
-        rss = float(np.sum((ys - X @ theta) ** 2))
-        if n - dof >= 1.0:
-            fit.noise_sd = max(float(np.sqrt(rss / (n - dof))), fit.sigma)
+        sigma2 = new
+    fit.theta, fit.sigma = theta, float(np.sqrt(sigma2))
+    terms = np.count_nonzero(theta)
+    fit.interval_sd = max(fit.sigma, float(np.sqrt(rss / (n - terms)))) if n > terms else fit.sigma
     return fit
 
 
+def expected_spread(fit: FittedSeries, days: np.ndarray) -> np.ndarray:
+    """Sd of the simulated outcomes at ``days``: noise, and slope changes after the history."""
+    ahead = np.maximum((days - fit.t0) / fit.span - 1.0, 0.0)
+    size = float(np.mean(np.abs(fit.deltas))) if len(fit.deltas) else 0.0
+    return fit.scale * np.sqrt(fit.interval_sd**2 + 2.0 * size**2 * len(fit.changepoints) * ahead**3 / 3.0)
+
+
+def calibrate(fit: FittedSeries, days: np.ndarray, y: np.ndarray, horizon: int) -> None:
+    """Set ``fit.widening`` from the errors of forecasts up to ``horizon`` days made at earlier origins of the sorted series.
+
+    Each origin keeps at least half of the points. Without any, or where all
+    earlier points are equal, the model's own spread stays.
+    """
+    options = fit.options
+    first = max(len(y) // 2, options.calibration_history)
+    if fit.constant is not None or first >= len(y):
+        return
+    scores = []
+    for n in np.unique(np.linspace(first, len(y), options.calibration_origins, endpoint=False).astype(int)):
+        ahead = (days >= days[n]) & (days <= days[n - 1] + horizon)
+        past = fit_series(days[:n], y[:n], options) if ahead.any() else None
+        if past is not None and past.constant is None:
+            error = np.abs(y[ahead] - _design(past, days[ahead]) @ past.theta * past.scale)
+            scores.append(error / np.maximum(expected_spread(past, days[ahead]), fit.interval_sd * fit.scale))
+    if scores:
+        ranked = np.sort(np.concatenate(scores))
+        covering = min(len(ranked), int(np.ceil((len(ranked) + 1) * options.interval_width)))
+        fit.widening = float(ranked[covering - 1]) / NormalDist().inv_cdf((1 + options.interval_width) / 2)
+
+
 def predict_series(fit: FittedSeries, days: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Point forecast and bounds at ``days``; days past the history get simulated trend changes."""
     days = np.asarray(days, dtype=float)
     if fit.constant is not None:
         v = np.full(len(days), fit.constant)
         return v, v.copy(), v.copy()
-    X = _design(fit, days)
-    mean_scaled = X @ fit.theta
-    yhat = mean_scaled * fit.scale
     opts = fit.options
-    lo_q, hi_q = (1 - opts.interval_width) / 2, 1 - (1 - opts.interval_width) / 2
-    width = NormalDist().inv_cdf(hi_q)
-    lower = yhat - width * fit.interval_sd * fit.scale
-    upper = yhat + width * fit.interval_sd * fit.scale
+    yhat = _design(fit, days) @ fit.theta * fit.scale
+    lo_q, hi_q = (1 - opts.interval_width) / 2, (1 + opts.interval_width) / 2
+    half = NormalDist().inv_cdf(hi_q) * fit.interval_sd * fit.scale
+    lower, upper = yhat - half, yhat + half
     t = (days - fit.t0) / fit.span
     future = t > 1.0
     if future.any():
@@ -197,23 +239,19 @@ def predict_series(fit: FittedSeries, days: np.ndarray, seed: int) -> tuple[np.n
         tf = t[future]
         t_max = float(tf.max())
         m = opts.uncertainty_samples
-        rate = len(fit.changepoints) * (t_max - 1.0)
-        counts = rng.poisson(rate, size=m) if rate > 0 else np.zeros(m, dtype=int)
-        k = int(counts.max()) if m else 0
+        counts = rng.poisson(len(fit.changepoints) * (t_max - 1.0), size=m)
+        k = int(counts.max())
         trend = np.zeros((m, len(tf)))
         if k > 0:
-            lam = float(np.mean(np.abs(fit.deltas))) + 1e-8 if len(fit.deltas) else 1e-8
             locs = 1.0 + rng.random((m, k)) * (t_max - 1.0)
-            sizes = rng.laplace(0.0, lam, size=(m, k))
+            sizes = rng.laplace(0.0, float(np.mean(np.abs(fit.deltas))) + 1e-8, size=(m, k))
             sizes[np.arange(k)[None, :] >= counts[:, None]] = 0.0
-            trend = np.einsum("mk,mkf->mf", sizes, np.maximum(tf[None, None, :] - locs[:, :, None], 0.0))
+            for i in range(k):
+                trend += sizes[:, i, None] * np.maximum(tf[None, :] - locs[:, i, None], 0.0)
         noise = rng.normal(0.0, fit.interval_sd, size=(m, len(tf)))
-        draws = (mean_scaled[future][None, :] + trend + noise) * fit.scale
-        lower[future] = np.quantile(draws, lo_q, axis=0)
-        upper[future] = np.quantile(draws, hi_q, axis=0)
-    lower = np.minimum(lower, yhat)
-    upper = np.maximum(upper, yhat)
-    return yhat, lower, upper
+        draws = yhat[future] + fit.widening * (trend + noise) * fit.scale
+        lower[future], upper[future] = np.quantile(draws, (lo_q, hi_q), axis=0)
+    return yhat, np.minimum(lower, yhat), np.maximum(upper, yhat)
 
 
 def series_seed(key: Sequence) -> int:
@@ -246,6 +284,7 @@ def forecast_frame(pdf: pd.DataFrame, keys: Sequence[str], options: ForecastOpti
     if fit is None:
         yhat = lower = upper = np.full(len(all_days), np.nan)
     else:
+        calibrate(fit, days, y, options.horizon)
         yhat, lower, upper = predict_series(fit, all_days, series_seed(key))
     out = pd.DataFrame({k: [v] * len(all_days) for k, v in zip(keys, key)})
     out["ds"] = _from_days(all_days)
@@ -259,16 +298,18 @@ def forecast_frame(pdf: pd.DataFrame, keys: Sequence[str], options: ForecastOpti
 def backtest_frame(pdf: pd.DataFrame, keys: Sequence[str], options: ForecastOptions) -> pd.DataFrame:
     """Fit on the 'train' points and forecast the 'test' days of one series."""
     key = [pdf[k].iloc[0] for k in keys]
-    train = pdf[pdf["split"] == "train"]
+    train = pdf[pdf["split"] == "train"].sort_values("ds")
     test = pdf[pdf["split"] == "test"]
     cols = list(keys) + ["ds", "y", "yhat", "yhat_lower", "yhat_upper"]
     if len(test) == 0:
         return pd.DataFrame(columns=cols)
-    fit = fit_series(_to_days(train["ds"]), train["y"].to_numpy(dtype=float), options) if len(train) >= 2 else None
+    days, y = _to_days(train["ds"]), train["y"].to_numpy(dtype=float)
+    fit = fit_series(days, y, options)
     test_days = _to_days(test["ds"])
     if fit is None:
         yhat = lower = upper = np.full(len(test_days), np.nan)
     else:
+        calibrate(fit, days, y, int(test_days.max() - days[-1]))
         yhat, lower, upper = predict_series(fit, test_days, series_seed(key))
     out = pd.DataFrame({k: [v] * len(test) for k, v in zip(keys, key)})
     out["ds"] = list(test["ds"])

@@ -208,9 +208,13 @@ def top_forecast_movers(spark: SparkSession, folder: str, top: int = 10) -> Data
 
 
 def backtest_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every held-out point with its forecast, the series' point counts and its last training point."""
     split = series.holdout_split(series.rank_series(panel(spark, folder)))
+    train = F.col("split") == "train"
     counts = split.groupBy("app_id").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test")
+        F.count_if(train).alias("n_train"),
+        F.count_if(~train).alias("n_test"),
+        F.max(F.when(train, F.struct("ds", "y"))).alias("last_train"),
     )
     eligible = counts.where((F.col("n_train") >= 2) & (F.col("n_test") >= 1))
     points = forecast.backtest_series(split.join(eligible.select("app_id"), "app_id", "left_semi"))
@@ -239,6 +243,15 @@ def forecast_accuracy_by_band(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def forecast_interval_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of held-out ranks inside the 80% bounds, by the chart tier before the forecast and the days ahead."""
+    pts = backtest_points(spark, folder)
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    return pts.groupBy(
+        rank_band(F.col("last_train.y")).alias("rank_band"), F.date_diff("ds", "last_train.ds").alias("step")
+    ).agg(F.count(F.lit(1)).alias("points"), F.avg(inside.cast("double")).alias("coverage"))
+
+
 def answer_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every stored request end to end: validate, forecast, report and chart data.
 

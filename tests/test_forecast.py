@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rankcast.operators import forecast
-from rankcast.operators.forecast import ForecastOptions, fit_series, predict_series
+from rankcast.operators.forecast import ForecastOptions, _design, calibrate, fit_series, predict_series, solve_trend
 
 START = dt.date(2024, 6, 1)
 
@@ -137,3 +137,65 @@ def test_without_changepoints_bounds_are_noise_only():
     _, lower, upper = predict_series(fit, days[-1] + np.arange(1, 11), seed=3)
     noise_width = 2 * 1.2815515655446004 * fit.interval_sd * fit.scale
     np.testing.assert_allclose(upper - lower, noise_width, rtol=0.2)
+
+
+def _jumpy(seed: int, n: int) -> np.ndarray:
+    """A made-up rank series: a random walk with rare large jumps, in whole places."""
+    rng = np.random.default_rng(seed)
+    return np.maximum(1, np.round(80 + np.cumsum(rng.normal(0, 1.5, n) + (rng.random(n) < 0.03) * rng.normal(0, 15, n))))
+
+
+@pytest.mark.parametrize("n", [2, 5, 14, 21, 40, 150, 400, 760])
+def test_fit_is_a_posterior_mode(n):
+    days, y = _epoch_days(n), _jumpy(n, n)
+    fit = fit_series(days, y)
+    if fit.constant is not None:
+        return
+    o, X, ys = fit.options, _design(fit, days), y / fit.scale
+    pull = X.T @ (ys - X @ fit.theta) / fit.sigma**2
+    kinks = slice(2, 2 + len(fit.changepoints))
+    smooth = np.r_[0:2, kinks.stop : len(fit.theta)]
+    prior = np.r_[[o.trend_prior_scale] * 2, [o.seasonality_prior_scale] * (len(smooth) - 2)] ** -2.0
+    rate, size = 1 / o.changepoint_prior_scale, np.abs(pull).max() + 1
+    np.testing.assert_allclose(pull[smooth], prior * fit.theta[smooth], atol=1e-5 * size)
+    assert np.all(np.abs(pull[kinks]) <= rate * (1 + 1e-5) + 1e-7 * size)
+    used = fit.deltas != 0
+    np.testing.assert_allclose(pull[kinks][used], rate * np.sign(fit.deltas[used]), rtol=1e-4, atol=1e-7 * size)
+    if fit.sigma > o.sigma_floor:
+        rss = np.sum((ys - X @ fit.theta) ** 2)
+        assert n / fit.sigma + fit.sigma / o.sigma_prior_scale**2 == pytest.approx(rss / fit.sigma**3, rel=1e-5)
+
+
+def test_solver_ends_at_the_minimum_with_equal_and_opposed_columns():
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(30, 12))
+    X[:, 5], X[:, 6] = X[:, 4] + 1e-7 * rng.normal(size=30), -X[:, 4] + 1e-7 * rng.normal(size=30)
+    y = X[:, 4] * 3 + rng.normal(size=30)
+    kinks = np.arange(2, 12)
+
+    def cost(theta):
+        return np.sum((y - X @ theta) ** 2) / 2 + 2.0 * np.abs(theta[kinks]).sum()
+
+    found = solve_trend(X.T @ X, X.T @ y, kinks, 2.0, np.zeros(12))
+    assert all(cost(found) <= cost(found + s * rng.normal(size=12)) + 1e-9 for s in 10.0 ** -np.arange(1, 7) for _ in range(50))
+    np.testing.assert_allclose(X @ solve_trend(X.T @ X, X.T @ y, kinks, 2.0, found), X @ found, atol=1e-6)
+
+
+def test_bounds_learn_from_earlier_errors():
+    inside = {"plain": [], "calibrated": []}
+    for seed in range(40):
+        y, days = _jumpy(seed, 220), _epoch_days(220)
+        fit = fit_series(days[:210], y[:210])
+        for kind in inside:
+            _, lower, upper = predict_series(fit, days[210:], seed)
+            inside[kind].append(np.mean((lower <= y[210:]) & (y[210:] <= upper)))
+            calibrate(fit, days[:210], y[:210], 10)
+    assert np.mean(inside["plain"]) < np.mean(inside["calibrated"])
+    assert 0.7 <= np.mean(inside["calibrated"]) <= 0.9
+
+
+def test_short_series_keep_the_spread_of_the_model():
+    days = _epoch_days(14)
+    fit = fit_series(days, _jumpy(1, 14))
+    calibrate(fit, days, _jumpy(1, 14), 10)
+    assert fit.widening == 1.0
