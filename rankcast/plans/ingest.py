@@ -10,6 +10,7 @@ from rankcast.session import new_run_dir
 from rankcast.sources import catalog, ingest, restatements
 from rankcast.sources.sinks import read_back, write_table
 from rankcast.sources.tables import Tables, table_path
+from rankcast.sources.versions import TableStore
 
 
 def ingest_chart_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,14 +35,20 @@ def latest_app_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.upsert_catalog(spark, run + "/app_catalog", Tables(spark, folder).app_catalog())
 
 
+def chart_store(spark: SparkSession, folder: str, root: str) -> TableStore:
+    """A store under ``root`` that holds the folder's chart rows as ``chart_positions``."""
+    tables = TableStore(spark, root)
+    change = tables.change()
+    change.replace("chart_positions", Tables(spark, folder).chart_positions(), restatements.CHART_PARTITIONS)
+    change.commit()
+    return tables
+
+
 def apply_position_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the provider's restatements in place into a chart table and return the table."""
-    t = Tables(spark, folder)
-    run = new_run_dir(spark, "restatements")
-    chart_path = run + "/chart_positions"
-    write_table(t.chart_positions(), chart_path, partition_by=("store", "country"))
-    restatements.merge_into_chart_table(spark, chart_path, run + "/applied_restatements", t.position_restatements())
-    return read_back(spark, chart_path, CHART_POSITIONS)
+    tables = chart_store(spark, folder, new_run_dir(spark, "restatements"))
+    restatements.merge_into_chart_table(tables, Tables(spark, folder).position_restatements())
+    return tables.read("chart_positions", CHART_POSITIONS, restatements.CHART_PARTITIONS)
 
 
 def restated_chart(spark: SparkSession, folder: str) -> DataFrame:

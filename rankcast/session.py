@@ -9,6 +9,7 @@ cluster; nothing is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +66,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so runs never overwrite each other."""
     return f"{storage_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The folder in which a job keeps its tables for one input folder, the same in every run."""
+    return f"{storage_root(spark)}/kept/{job}-{zlib.crc32(folder.rstrip('/').encode()):08x}"

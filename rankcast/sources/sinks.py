@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], to
     if emptied.isEmpty():
         return
     files = df.sparkSession.read.schema(df.schema).parquet(path).select(*keys, F.col("_metadata.file_path").alias("file"))
-    folders = {r.file.rpartition("/")[0] for r in files.join(emptied, keys, "left_semi").select("file").distinct().collect()}
+    folders = {unquote(r.file.rpartition("/")[0]) for r in files.join(emptied, keys, "left_semi").select("file").distinct().collect()}
     for folder in sorted(folders):
         df.drop(*keys).limit(0).write.mode("overwrite").parquet(folder)
 

@@ -5,32 +5,47 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from helpers import chart_rows, d, rows_of
 from pyspark.sql import functions as F
 
 from rankcast.operators.forecast import ForecastOptions, fit_series, forecast_series, predict_series
 from rankcast.plans.forecasts import baseline
+from rankcast.plans.ingest import chart_store
 from rankcast.schemas import CHART_POSITIONS, SOURCE_SCHEMAS
-from rankcast.sources.restatements import merge_into_chart_table
+from rankcast.sources.restatements import CHART_PARTITIONS, merge_into_chart_table
 from rankcast.sources.sinks import read_back, replace_partitions, write_table
+from rankcast.sources.versions import TableStore
 
 
 def test_partition_left_without_rows_is_emptied(spark, scratch_dir):
     path = scratch_dir + "/table"
-    write_table(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "x int, part string"), path, partition_by=("part",))
+    write_table(spark.createDataFrame([(1, "a"), (2, " b c"), (3, "c")], "x int, part string"), path, partition_by=("part",))
     new = spark.createDataFrame([(9, "a")], "x int, part string")
-    replace_partitions(new, path, ("part",), spark.createDataFrame([("a",), ("b",), ("new",)], "part string"))
+    replace_partitions(new, path, ("part",), spark.createDataFrame([("a",), (" b c",), ("new",)], "part string"))
     assert rows_of(read_back(spark, path, new.schema)) == [(3, "c"), (9, "a")]
 
 
-def test_deleting_the_last_row_of_a_market_removes_it(spark, scratch_dir):
-    rows = [("com.a", "2025-01-01", "google", "br", 1, 4.0, "game"), ("com.b", "2025-01-01", "google", "us", 2, 4.0, "game")]
-    write_table(chart_rows(spark, rows), scratch_dir + "/chart", partition_by=("store", "country"))
-    values = {"restatement_id": 1, "app_id": "com.a", "date": d("2025-01-01"), "store": "google", "country": "br", "category": "game", "op": "delete", "restated_at": dt.datetime(2025, 2, 1)}
+def _restatement(spark, number: int, app: str, store: str, op: str, position: int | None = None):
+    values = {"restatement_id": number, "app_id": app, "date": d("2025-01-01"), "store": store, "country": "br", "category": "game", "op": op, "position": position, "restated_at": dt.datetime(2025, 2, number)}
     schema = SOURCE_SCHEMAS["position_restatements"]
-    restated = spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
-    assert merge_into_chart_table(spark, scratch_dir + "/chart", scratch_dir + "/applied", restated) == 1
-    assert rows_of(read_back(spark, scratch_dir + "/chart", CHART_POSITIONS), "app_id") == [("com.b",)]
+    return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
+
+
+@pytest.mark.parametrize("market", ["google", " google", "Google/%20"])
+def test_deleting_the_last_row_of_a_market_removes_it(spark, scratch_dir, market):
+    rows = [("com.a", "2025-01-01", market, "br", 1, 4.0, "game"), ("com.b", "2025-01-01", "apple", "br", 2, 4.0, "game")]
+    chart_rows(spark, rows).write.parquet(scratch_dir + "/in/chart_positions.parquet")
+    tables = chart_store(spark, scratch_dir + "/in", scratch_dir + "/tables")
+
+    def apps() -> list:
+        return rows_of(TableStore(spark, tables.root).read("chart_positions", CHART_POSITIONS, CHART_PARTITIONS), "app_id", "position")
+
+    delete = _restatement(spark, 1, "com.a", market, "Delete")
+    assert merge_into_chart_table(tables, delete) == 1 and apps() == [("com.b", 2)]
+    assert merge_into_chart_table(tables, delete) == 0
+    assert merge_into_chart_table(tables, _restatement(spark, 2, "com.a", market, "upsert", 7)) == 1 and apps() == [("com.a", 7), ("com.b", 2)]
+    assert merge_into_chart_table(tables, delete) == 0 and apps() == [("com.a", 7), ("com.b", 2)]
 
 
 def test_scenario_without_uplift_equals_the_baseline(spark):
