@@ -49,8 +49,9 @@ def scenario_series(
     return observed.unionByName(what_if)
 
 
-def scenarios(spark: SparkSession, folder: str, options: ForecastOptions = OPTIONS) -> DataFrame:
-    p = written_panel(spark, folder)
+def scenarios(spark: SparkSession, folder: str, options: ForecastOptions = OPTIONS, p: DataFrame | None = None) -> DataFrame:
+    """Forecasts of every app under every uplift; ``p`` is the folder's prepared panel when the caller has it written."""
+    p = written_panel(spark, folder) if p is None else p
     s = series.rank_series(p)
     fc = forecast.forecast_series(scenario_series(spark, folder, s, p=p), ("app_id", "uplift_pct"), options)
     return series.attach_observed(fc, s).select(*FORECAST.fieldNames())
