@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.operators import analytics, series
-from rankcast.plans.panel import panel
+from rankcast.operators import analytics, competition, series
+from rankcast.plans.panel import all_markets_panel, panel
 from rankcast.sources.tables import Tables
 
 
@@ -53,3 +53,13 @@ def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
 def rank_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing seven-day spread of each app's daily rank in the market panel."""
     return analytics.rank_volatility(series.rank_series(panel(spark, folder)).select("app_id", "ds", "y"))
+
+
+def category_competition(spark: SparkSession, folder: str) -> DataFrame:
+    """Apps of each chart tier by category and day, and how concentrated their installs are."""
+    return competition.category_competition(panel(spark, folder))
+
+
+def suggest_competitors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five apps that each app of an active market most often shares a chart tier with."""
+    return competition.suggest_competitors(all_markets_panel(spark, folder))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankcast.functions.bands import rank_band
-from rankcast.operators import forecast, report, requests, series
+from rankcast.operators import forecast, history, market, report, requests, series
 from rankcast.operators.forecast import ForecastOptions
 from rankcast.plans import models
 from rankcast.plans.panel import all_markets_panel, panel, written_panel
@@ -14,6 +16,7 @@ from rankcast.plans.requests import checked_requests
 from rankcast.schemas import FORECAST, _schema
 from rankcast.session import new_run_dir
 from rankcast.sources.sinks import read_back, write_table
+from rankcast.sources.tables import Tables
 
 OPTIONS = ForecastOptions()
 
@@ -171,7 +174,7 @@ def competitor_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def scenario_forecast_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Chart places gained at step 10 under each uplift versus no uplift."""
-    rows = report_rows(spark, folder).where(F.col("step") == 10)
+    rows = forecast_report(spark, folder).where(F.col("step") == 10)
     base = rows.where(F.col("uplift_pct") == 0).select("app_id", F.col("predicted_position").alias("baseline_position"))
     scen = rows.where(F.col("uplift_pct") != 0).select(
         "app_id", "uplift_pct", F.col("predicted_position").alias("scenario_position")
@@ -253,6 +256,31 @@ def forecast_interval_calibration(spark: SparkSession, folder: str) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("points"), F.avg(inside.cast("double")).alias("coverage"))
 
 
+def replay_past_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the forecasts that each past month start would have given, beside those of keeping the last rank."""
+    t = Tables(spark, folder)
+    actual = series.rank_series(written_panel(spark, folder)).select("app_id", "ds", "y")
+    span = actual.agg(F.min("ds").alias("first"), F.max("ds").alias("last")).select(
+        F.add_months(F.trunc("first", "month"), 1), F.trunc("last", "month")
+    ).first()
+    none = spark.createDataFrame([], "origin date, step int, points bigint, mae double, mae_last double")
+    if span[0] is None or span[0] > span[1]:
+        return none
+    chart, traffic = market.select_market_chart(t.chart_positions()), market.select_market_traffic(t.channel_traffic())
+    path = new_run_dir(spark, "known_series") + "/series"
+    write_table(history.known_rank_series(chart, traffic, *span), path)
+    known = spark.read.parquet(path)
+    last = known.groupBy("origin", "app_id").agg(F.max_by("y", "ds").alias("last"), F.count(F.lit(1)).alias("n")).where("n >= 2")
+    # Only point forecasts are compared, so bounds are not tried out.
+    fitted = forecast.forecast_series(known, ("origin", "app_id"), replace(OPTIONS, calibration_origins=0))
+    judged = fitted.where("step > 0").join(last, ["origin", "app_id"]).join(actual, ["app_id", "ds"])
+    return judged.groupBy("origin", "step").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("mae"),
+        F.avg(F.abs(F.col("last") - F.col("y"))).alias("mae_last"),
+    )
+
+
 def answer_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every stored request end to end: validate, forecast, report and chart data.
 

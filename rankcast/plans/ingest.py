@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.operators import market
-from rankcast.schemas import CHANNEL_TRAFFIC, CHART_POSITIONS, PANEL
+from rankcast.operators import history, market
+from rankcast.schemas import CHANNEL_TRAFFIC, CHART_POSITIONS, PANEL, _schema
 from rankcast.session import new_run_dir
 from rankcast.sources import catalog, ingest, restatements
 from rankcast.sources.sinks import read_back, write_table
@@ -65,3 +65,19 @@ def prepare_restated_metrics(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "restated_panel") + "/panel"
     write_table(p, path)
     return read_back(spark, path, PANEL)
+
+
+CHART_HISTORY = _schema(
+    "store string, country string, category string, app_id string, date date, position int, score double, visits bigint, installs bigint"
+)
+
+
+def settle_chart_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart history of record of all markets, written partitioned by store and country."""
+    chart, traffic = (spark.read.parquet(table_path(folder, name)) for name in ("chart_positions", "channel_traffic"))
+    settled = history.settle_chart_history(
+        ingest.split_chart_rows(chart)[0], Tables(spark, folder).position_restatements(), ingest.split_traffic_rows(traffic)[0]
+    )
+    path = new_run_dir(spark, "chart_history") + "/history"
+    write_table(settled, path, partition_by=("store", "country"))
+    return read_back(spark, path, CHART_HISTORY)
