@@ -6,7 +6,9 @@ level are more than its radius apart, radii halve from level to level, and each
 node knows how far its farthest member lies. Two blocks, and then two nodes,
 are compared further only if their covering radii leave room for a pair under
 the threshold; if they leave no room for a pair above it, all their pairs are
-counted at once. The result is exact.
+counted at once. Where radii rule out too little, as among vectors without
+clusters, one matrix product compares all members of both nodes. The result is
+exact.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from rankcast.llm.tables import components, written
 BLOCK = 2048
 MOST_CENTRES = 1024
 SLACK = 1e-7
+#: Share of a node pair's child pairs that may stay open before all members are compared at once.
+UNPRUNED = 0.5
 
 
 def unit_rows(vectors: list[list[float] | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +51,7 @@ class CoverTree:
     """
 
     def __init__(self, points: np.ndarray, copies: np.ndarray) -> None:
-        self.points, self.order = points, np.arange(len(points))
+        self.points, self.copies, self.order = points, copies, np.arange(len(points))
         self.start, self.stop, self.radius, self.children = [0], [len(points)], [2.0], [None]
         waiting = [(0, 2.0)]
         while waiting:
@@ -80,6 +84,9 @@ class CoverTree:
         sums = np.concatenate([[0], np.cumsum(copies[self.order])])
         self.weight = sums[self.stop] - sums[self.start]
 
+    def members(self, node: int) -> np.ndarray:
+        return self.order[self.start[node] : self.stop[node]]
+
     def below(self, node: int) -> np.ndarray:
         return np.array([node]) if self.leaf[node] else self.children[node]
 
@@ -100,6 +107,7 @@ def linked_pairs(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarr
     """Counts of links for each point of both trees, and links that connect the same points: (row of a, row of a) and (row of b, row of a)."""
     reach = float(distance(threshold))
     counts = np.zeros(len(a.points) + 1, np.int64), np.zeros(len(b.points) + 1, np.int64)
+    single = np.zeros(len(a.points), np.int64), np.zeros(len(b.points), np.int64)
     within: list[tuple[int, int]] = []
     across: list[tuple[int, int]] = []
     waiting = [(0, 0)]
@@ -109,6 +117,20 @@ def linked_pairs(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarr
         cosine = a.points[a.centre[rows]] @ b.points[b.centre[columns]].T
         farthest = reach + a.radius[rows].max() + b.radius[columns].max() + SLACK
         close = cosine >= 1 - farthest**2 / 2
+        if close.mean() > UNPRUNED:
+            # Radii rule out too little here: one product of all members is cheaper than going down.
+            rows, columns = a.members(i), b.members(j)
+            linked = a.points[rows] @ b.points[columns].T >= threshold
+            r, c = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            if not len(r):
+                continue
+            rows, columns, linked = rows[r], columns[c], linked[np.ix_(r, c)]
+            single[0][rows] += linked @ b.copies[columns]
+            single[1][columns] += a.copies[rows] @ linked
+            row_part, column_part = linked_parts(linked)
+            within += zip(rows.tolist(), rows[row_part].tolist(), strict=True)
+            across += zip(columns.tolist(), rows[column_part].tolist(), strict=True)
+            continue
         r, c = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
         if not len(r):
             continue
@@ -130,9 +152,8 @@ def linked_pairs(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarr
             for node, first in zip(nodes, part, strict=True):
                 out += [(int(m), int(a.centre[rows[first]])) for m in tree.order[tree.start[node] : tree.stop[node]]]
     ordered = []
-    for tree, change in zip((a, b), counts, strict=True):
-        own = np.zeros(len(tree.points), np.int64)
-        own[tree.order] = np.cumsum(change[:-1])
+    for tree, change, own in zip((a, b), counts, single, strict=True):
+        own[tree.order] += np.cumsum(change[:-1])
         ordered.append(own)
     return ordered[0], ordered[1], within, across
 
@@ -195,9 +216,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         trees = [pickle.loads(s["tree"]) for s in sides]
         same = pair.column("pair")[0].as_py().split("-")
         if same[0] == same[1]:
-            counts, _, within, _ = linked_pairs(trees[0], trees[0], threshold)
+            counts, _, within, across = linked_pairs(trees[0], trees[0], threshold)
             found = [(ids[0], counts - 1)]
-            links = {(ids[0][x], ids[0][y]) for x, y in within if x != y}
+            links = {(ids[0][x], ids[0][y]) for x, y in within + across if x != y}
         elif len(sides) < 2:
             return pa.table({"vec_id": pa.array([], pa.int64()), "n_links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
         else:

@@ -37,7 +37,8 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 IP = re.compile(r"[0-9]+((?:\.[0-9]+){3})?")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"[^\s@]+@[^\s@]+|[+(]?[0-9](?:[\x20().+-]{0,2}[0-9])+")
+# An address is tried only from the start of its word, so that long words without one stay linear too.
+CANDIDATE = re.compile(r"(?<![^\s@])[^\s@]+@[^\s@]+|[+(]?[0-9](?:[\x20().+-]{0,2}[0-9])+")
 HINT = re.compile(r"[0-9@]")
 
 Span = tuple[int, int, int]
@@ -56,7 +57,7 @@ def pattern_spans(text: str) -> list[Span]:
     if not HINT.search(text):
         return []
     found = [(1, m.start(), m.end()) for m in EMAIL.finditer(text) if m[1]] if "@" in text else []
-    found += [(2, m.start(), m.end()) for m in IP.finditer(text) if m[1] and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(2, m.start(), m.end()) for m in IP.finditer(text) if m[1] and all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = digits_of(m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import textwrap
+import time
 
 import numpy as np
 import pytest
@@ -142,6 +144,25 @@ def test_near_vectors_equal_all_pairs(spark):
     assert {i: r.component_id for i, r in found.items()} == groups(list(range(len(vectors))), linked)
 
 
+@pytest.mark.parametrize("unpruned", [0.0, 0.5, 1.0])
+def test_chains_of_near_vectors_stay_whole(spark, monkeypatch, unpruned):
+    monkeypatch.setattr(near_vectors, "UNPRUNED", unpruned)
+    random = np.random.default_rng(8)
+    base = random.normal(size=(2500, 16))
+    chained = base[random.integers(0, 900, 2500)] + random.choice([0.1, 0.3], (2500, 1)) * random.normal(size=(2500, 16))
+    rows = random.permutation(np.concatenate([base, chained]))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    first = np.arange(len(rows))
+    while (new := np.where(near, first[None, :], len(rows)).min(axis=1)).tolist() != first.tolist():
+        first = new
+    found = near_vectors.near_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"))
+    found = found.toPandas().sort_values("vec_id")
+    assert (near.sum(axis=1) > 1).mean() > 0.4
+    assert found["n_links"].tolist() == (near.sum(axis=1) - 1).tolist()
+    assert found["component_id"].tolist() == first.tolist()
+
+
 def test_equal_vectors_are_compared_once(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK", 16)
     base = np.random.default_rng(4).normal(size=(60, 8))
@@ -231,6 +252,37 @@ def test_personal_data_patterns_and_repeated_values(spark, empty):
     assert personal_data.find_personal_data(empty, personal_data.train(empty)).count() == 0
 
 
+def test_patterns_equal_plain_searches():
+    def plain(text: str) -> list:
+        found = [(1, *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+        found += [(2, *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m[0].split("."))]
+        for kind, pattern in ((3, r"[0-9]([\x20-]?[0-9])+"), (4, r"\+[0-9][\x20().0-9-]+[0-9]")):
+            for m in re.finditer(pattern, text):
+                digits = [int(c) for c in m[0] if c.isdigit()]
+                luhn = sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+                if 8 <= len(digits) <= 15 if kind == 4 else 16 <= len(digits) <= 19 and luhn:
+                    found.append((kind, *m.span()))
+        return found
+
+    rng = np.random.default_rng(6)
+    parts = ["1", "25", "255", "0256", "4111 1111 1111 1111", "+1 (555) 010-9", ".", "@", "-", " ", "a", "b.c", "%", "(", "+", "é", "\n", "4111-1111"]
+    texts = ["".join(rng.choice(parts, 30)) for _ in range(20_000)]
+    assert sum(len(plain(t)) for t in texts) > 5000
+    assert all(personal_data.pattern_spans(t) == plain(t) for t in texts)
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000 + "1", "a1" * 500_000, "1" * 1_000_000, "+1." * 300_000, "a@" * 500_000, "x" * 500_000 + "@y.example " + "7." * 200_000])
+def test_long_texts_without_spaces_take_seconds(text):
+    started = time.monotonic()
+    base = personal_data.pattern_spans(text)
+    personal_data.Nodes.of(text, base)
+    assert time.monotonic() - started < 20
+
+
+def test_leading_zeros_of_an_address_do_not_count():
+    assert personal_data.pattern_spans("0" * 5000 + ".1.1.0255") == [(2, 0, 5009)]
+
+
 def test_importance_sampling_prefers_the_target(spark, empty):
     table = spark.createDataFrame([(i, prose(i, 80, ("en", "de")[i % 2])) for i in range(200)] + [(500, None)], "doc_id long, text string")
     drawn = importance.resample(table, table.where("doc_id % 2 = 0 and doc_id < 100"), share=0.5).collect()
