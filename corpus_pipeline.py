@@ -33,9 +33,12 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
     """
     text = F.xxhash64("text")
     shared = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("keeps_id"), F.max(text).alias("last")).where("keeps_id <> last")
-    marked = docs.join(written(shared.drop("last"), "shared-ids"), "doc_id", "left")
-    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).cast(docs.schema["doc_id"].dataType)
-    return marked.withColumn("doc_id", F.when(F.col("doc_id").isNull() | (F.col("keeps_id") != text), own).otherwise(F.col("doc_id"))).select(docs.columns)
+    # Columns are named by their side, as a table may have any others.
+    marked = docs.alias("docs").join(written(shared.drop("last"), "shared-ids").alias("shared"), F.col("docs.doc_id") == F.col("shared.doc_id"), "left")
+    given, text = F.col("docs.doc_id"), F.xxhash64("docs.text")
+    own = F.shiftrightunsigned(F.xxhash64("docs.doc_id", "docs.text"), 1).cast(docs.schema["doc_id"].dataType)
+    doc_id = F.when(given.isNull() | (F.col("shared.keeps_id") != text), own).otherwise(given).alias("doc_id")
+    return marked.select([doc_id if c == "doc_id" else F.col(f"docs.`{c}`") for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
