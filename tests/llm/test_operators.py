@@ -325,3 +325,10 @@ def test_pipeline_stages_keep_clean_documents(spark, docs, empty, tmp_path):
     assert not {20, 21, 22, 23, 24} & {r.doc_id for r in left.collect()}
     empty.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_ids_are_told_apart_whatever_other_columns_there_are(spark):
+    rows = [(1, "a", 5), (1, "b", 5), (1, "b", 6), (None, "c", 7), (2, "d", None)]
+    found = corpus_pipeline.with_own_ids(spark.createDataFrame(rows, "doc_id long, text string, keeps_id long")).collect()
+    assert sorted((r.text, r.keeps_id) for r in found if r.text != "d") == [("a", 5), ("b", 5), ("b", 6), ("c", 7)]
+    assert len({r.doc_id for r in found}) == 4 and None not in {r.doc_id for r in found}
