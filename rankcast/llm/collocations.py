@@ -31,7 +31,7 @@ from rankcast.llm import text_arrays as ta
 from rankcast.llm.tables import written
 from rankcast.session import new_run_dir
 
-SHARDS = 3
+SHARDS = 2
 SLOT_BITS = 24
 NEVER = 255
 CHUNK_BYTES = 12 << 20
