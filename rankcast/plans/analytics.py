@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankcast.operators import analytics, competition, series
+from rankcast.operators import analytics, competition, outcomes, series
 from rankcast.plans.panel import all_markets_panel, panel
+from rankcast.sources import ingest
 from rankcast.sources.tables import Tables
 
 
@@ -63,3 +64,16 @@ def category_competition(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_competitors(spark: SparkSession, folder: str) -> DataFrame:
     """The five apps that each app of an active market most often shares a chart tier with."""
     return competition.suggest_competitors(all_markets_panel(spark, folder))
+
+
+def campaign_results(spark: SparkSession, folder: str) -> DataFrame:
+    """How each traffic campaign's app stood in its charts before, during and after it."""
+    t = Tables(spark, folder)
+    chart, traffic = ingest.split_chart_rows(t.chart_positions())[0], ingest.split_traffic_rows(t.channel_traffic())[0]
+    return outcomes.campaign_results(chart, traffic, t.markets())
+
+
+def new_entry_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """How apps new in a chart fared over their next ten days, by the tier they entered in."""
+    t = Tables(spark, folder)
+    return outcomes.new_entry_outlook(ingest.split_chart_rows(t.chart_positions())[0], t.markets())
