@@ -32,12 +32,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,14 +221,17 @@ def calibrate(fit: FittedSeries, days: np.ndarray, y: np.ndarray, horizon: int)
         fit.widening = float(ranked[covering - 1]) / NormalDist().inv_cdf((1 + options.interval_width) / 2)
 
 
+def point_forecast(fit: FittedSeries, days: np.ndarray) -> np.ndarray:
+    return np.full(len(days), fit.constant) if fit.constant is not None else _design(fit, days) @ fit.theta * fit.scale
+
+
 def predict_series(fit: FittedSeries, days: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Point forecast and bounds at ``days``; days past the history get simulated trend changes."""
     days = np.asarray(days, dtype=float)
+    yhat = point_forecast(fit, days)
     if fit.constant is not None:
-        v = np.full(len(days), fit.constant)
-        return v, v.copy(), v.copy()
+        return yhat, yhat.copy(), yhat.copy()
     opts = fit.options
-    yhat = _design(fit, days) @ fit.theta * fit.scale
     lo_q, hi_q = (1 - opts.interval_width) / 2, (1 + opts.interval_width) / 2
     half = NormalDist().inv_cdf(hi_q) * fit.interval_sd * fit.scale
     lower, upper = yhat - half, yhat + half
@@ -332,9 +335,12 @@ def forecast_series(
     keys: Sequence[str] = ("app_id",),
     options: ForecastOptions = ForecastOptions(),
     partitions: int | None = None,
+    flexibility: str | None = None,
 ) -> DataFrame:
     """Fit every series of ``(keys..., ds, y)`` in parallel and forecast ``options.horizon`` days.
 
+    ``flexibility`` names a column with each series' own changepoint prior scale.
+
     Series are hash-partitioned by key into an explicit number of tasks so
     that fits spread over the cluster; the grouped call reuses that
     partitioning instead of shuffling again.
@@ -354,9 +360,11 @@ def forecast_series(
     n = _fit_partitions(series, keys, partitions)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return forecast_frame(pdf, keys, options)
+        own = replace(options, changepoint_prior_scale=float(pdf[flexibility].iloc[0])) if flexibility else options
+        return forecast_frame(pdf, keys, own)
 
-    data = series.select(*keys, "ds", F.col("y").cast("double").alias("y")).repartition(n, *keys)
+    own_columns = [flexibility] if flexibility else []
+    data = series.select(*keys, "ds", F.col("y").cast("double").alias("y"), *own_columns).repartition(n, *keys)
     return data.groupBy(*keys).applyInPandas(run, schema)
 
 
@@ -386,3 +394,48 @@ def backtest_series(
 
     data = split.select(*keys, "ds", F.col("y").cast("double").alias("y"), "split").repartition(n, *keys)
     return data.groupBy(*keys).applyInPandas(run, schema)
+
+
+def flexibility_errors(
+    split: DataFrame,
+    scales: Sequence[float],
+    keys: Sequence[str] = ("app_id",),
+    options: ForecastOptions = ForecastOptions(),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Mean error on each series' test points of a fit to its train points, for each changepoint prior scale.
+
+    Takes ``(keys..., ds, y, split)`` with at least two train points and one
+    test point in every series; returns ``(keys..., prior_scale, n_test, mae)``.
+    """
+    keys = list(keys)
+    schema = T.StructType(
+        [T.StructField(k, split.schema[k].dataType) for k in keys]
+        + [T.StructField("prior_scale", T.DoubleType()), T.StructField("n_test", T.LongType()), T.StructField("mae", T.DoubleType())]
+    )
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        days, y, train = _to_days(pdf["ds"]), pdf["y"].to_numpy(dtype=float), (pdf["split"] == "train").to_numpy()
+        rows = []
+        for scale in scales:
+            fit = fit_series(days[train], y[train], replace(options, changepoint_prior_scale=scale))
+            error = np.abs(point_forecast(fit, days[~train].astype(float)) - y[~train])
+            rows.append((*pdf[keys].iloc[0], scale, len(error), float(error.mean())))
+        return pd.DataFrame(rows, columns=schema.fieldNames())
+
+    n = _fit_partitions(split, keys, partitions)
+    data = split.select(*keys, "ds", F.col("y").cast("double").alias("y"), "split").repartition(n, *keys)
+    return data.groupBy(*keys).applyInPandas(run, schema)
+
+
+def choose_flexibility(errors: DataFrame, default: float, keys: Sequence[str] = ("app_id",), tolerance: float = 0.001) -> DataFrame:
+    """Mark one scale of each series as ``chosen``.
+
+    Of those whose error is within ``tolerance`` of the least, that is
+    ``default`` if it is among them, else the smallest.
+    """
+    series = Window.partitionBy(*keys)
+    close = F.col("mae") <= F.min("mae").over(series) + tolerance
+    order = series.orderBy(F.desc("close"), F.col("prior_scale") != default, "prior_scale")
+    return errors.withColumn("close", close).withColumn("chosen", F.row_number().over(order) == 1).drop("close")

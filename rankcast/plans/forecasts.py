@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,10 +22,10 @@ from rankcast.sources.tables import Tables
 OPTIONS = ForecastOptions()
 
 
-def baseline(s: DataFrame, options: ForecastOptions = OPTIONS) -> DataFrame:
+def baseline(s: DataFrame, options: ForecastOptions = OPTIONS, flexibility: str | None = None) -> DataFrame:
     """Forecast each app's observed series (uplift 0) with observed ranks attached."""
     # The key seeds the simulated bounds, so it is the same here as among the scenarios.
-    fc = forecast.forecast_series(s.withColumn("uplift_pct", F.lit(0)), ("app_id", "uplift_pct"), options)
+    fc = forecast.forecast_series(s.withColumn("uplift_pct", F.lit(0)), ("app_id", "uplift_pct"), options, flexibility=flexibility)
     return series.attach_observed(fc, s).select(*FORECAST.fieldNames())
 
 
@@ -211,16 +212,21 @@ def top_forecast_movers(spark: SparkSession, folder: str, top: int = 10) -> Data
     )
 
 
-def backtest_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Every held-out point with its forecast, the series' point counts and its last training point."""
-    split = series.holdout_split(series.rank_series(panel(spark, folder)))
+def judged_apps(split: DataFrame) -> DataFrame:
+    """Apps with enough points to fit and to judge a forecast, their point counts and last training point."""
     train = F.col("split") == "train"
     counts = split.groupBy("app_id").agg(
         F.count_if(train).alias("n_train"),
         F.count_if(~train).alias("n_test"),
         F.max(F.when(train, F.struct("ds", "y"))).alias("last_train"),
     )
-    eligible = counts.where((F.col("n_train") >= 2) & (F.col("n_test") >= 1))
+    return counts.where((F.col("n_train") >= 2) & (F.col("n_test") >= 1))
+
+
+def backtest_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every held-out point with its forecast, the series' point counts and its last training point."""
+    split = series.holdout_split(series.rank_series(panel(spark, folder)))
+    eligible = judged_apps(split)
     points = forecast.backtest_series(split.join(eligible.select("app_id"), "app_id", "left_semi"))
     return points.join(eligible, "app_id")
 
@@ -256,6 +262,29 @@ def forecast_interval_calibration(spark: SparkSession, folder: str) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("points"), F.avg(inside.cast("double")).alias("coverage"))
 
 
+FLEXIBILITIES = (0.01, 0.03, 0.1, 0.3, 1.0)
+SETTINGS = _schema("app_id string, prior_scale double, n_test bigint, mae double, chosen boolean")
+
+
+def tune_forecast_settings(spark: SparkSession, folder: str, scales: Sequence[float] = FLEXIBILITIES) -> DataFrame:
+    """Errors of each app's held-out days by trend flexibility, and the one chosen for it.
+
+    Writes these rows (``settings``), the flexibility of every app, which stays
+    the default where there is too little to judge by (``chosen``), and every
+    app's ten-day forecast with it (``forecasts``).
+    """
+    run, default = new_run_dir(spark, "forecast_settings"), OPTIONS.changepoint_prior_scale
+    s = series.rank_series(written_panel(spark, folder))
+    split = series.holdout_split(s)
+    errors = forecast.flexibility_errors(split.join(judged_apps(split), "app_id", "left_semi"), scales, options=OPTIONS)
+    write_table(forecast.choose_flexibility(errors, default).select(*SETTINGS.fieldNames()), run + "/settings")
+    settings = read_back(spark, run + "/settings", SETTINGS)
+    own = s.select("app_id").distinct().join(settings.where("chosen").select("app_id", "prior_scale"), "app_id", "left")
+    write_table(own.na.fill(default, ["prior_scale"]), run + "/chosen")
+    write_table(baseline(s.join(spark.read.parquet(run + "/chosen"), "app_id"), flexibility="prior_scale"), run + "/forecasts")
+    return settings
+
+
 def replay_past_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the forecasts that each past month start would have given, beside those of keeping the last rank."""
     t = Tables(spark, folder)
