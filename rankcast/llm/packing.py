@@ -16,7 +16,7 @@ from rankcast.llm import text_arrays as ta
 WINDOW = 4096
 END_ID = 2
 CACHED_WORDS = 500_000
-GROUP_PIECES = 1000
+GROUP_WINDOWS = 256
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
@@ -155,12 +155,12 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 def pack_sequences(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and a ``length`` of 1 to ``window``.
 
-    Pieces are dealt into groups of about ``GROUP_PIECES`` that pack on their
-    own, which costs less than one part-filled window a group. The pieces are
-    counted first, so pass a written table rather than one that is dear to
-    compute.
+    Pieces are dealt into groups of about ``GROUP_WINDOWS`` windows of ids that
+    pack on their own. Pieces of half a window or less leave at most one window
+    of a group less than half full, however short they are. The ids are counted
+    first, so pass a written table rather than one that is dear to compute.
     """
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    groups = max(1, round((pieces.agg(F.sum("length")).first()[0] or 0) / (GROUP_WINDOWS * window)))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")])

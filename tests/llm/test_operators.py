@@ -117,6 +117,14 @@ def test_packing_keeps_every_id_once_without_gaps(docs, texts, empty):
     assert packing.pack_sequences(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_short_pieces_leave_little_padding(spark):
+    pieces = spark.range(60_000).selectExpr("id AS doc_id", "0L AS start", "5 + id % 35 AS length")
+    ends = packing.pack_sequences(pieces, 1024).groupBy("sequence_id").agg(F.sum("length").alias("used"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    sequences, used, gaps, longest = ends.agg(F.count("*"), F.sum("used"), F.count_if(F.col("used") != F.col("end")), F.max("end")).first()
+    assert gaps == 0 and longest <= 1024 and used == pieces.agg(F.sum("length")).first()[0]
+    assert used > 0.99 * 1024 * sequences
+
+
 def test_packing_encodes_every_low_character_as_the_library_does():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
