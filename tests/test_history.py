@@ -26,6 +26,13 @@ def test_known_series_equal_a_preparation_at_every_origin(spark, data_root):
         assert want and rows_of(found) == sorted(want, key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
+def test_known_series_are_never_broadcast(spark, data_root, capsys):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    history.known_rank_series(t.chart_positions(), t.channel_traffic(), dt.date(2024, 7, 1), dt.date(2026, 6, 1)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_meetings_do_not_depend_on_blocks(spark):
     day = dt.date(2025, 1, 1)
     rows = [("google", "br", c, day + dt.timedelta(days=i % 3), f"app{i % 40}", 101 + i % 37) for i in range(400) for c in ("game", "tool")]
