@@ -69,6 +69,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_keys_of_near_duplicates_are_never_broadcast(docs, monkeypatch, capsys):
+    def explained(df, job, write=near_duplicates.written):
+        if job == "shared-keys":
+            df.explain()
+        return write(df, job)
+
+    monkeypatch.setattr(near_duplicates, "written", explained)
+    near_duplicates.near_duplicates(docs, 2)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_repeated_spans_equal_brute_force(docs, texts, empty):
     first, want = {}, {}
     for i, text in sorted(texts):
