@@ -6,7 +6,8 @@ level are more than its radius apart, radii halve from level to level, and each
 node knows how far its farthest member lies. Two blocks, and then two nodes,
 are compared further only if their covering radii leave room for a pair under
 the threshold; if they leave no room for a pair above it, all their pairs are
-counted at once. Where radii rule out too little, as among vectors without
+counted at once. A task compares many blocks with many others, so that each is
+sent to few tasks. Where radii rule out too little, as among vectors without
 clusters, one matrix product compares all members of both nodes. The result is
 exact.
 """
@@ -26,6 +27,8 @@ from rankcast.llm.tables import components, written
 BLOCK = 2048
 MOST_CENTRES = 1024
 SLACK = 1e-7
+#: Vectors of one part, in bytes; a task holds two parts.
+PART_BYTES = 32 << 20
 #: Share of a node pair's child pairs that may stay open before all members are compared at once.
 UNPRUNED = 0.5
 
@@ -158,6 +161,27 @@ def linked_pairs(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarr
     return ordered[0], ordered[1], within, across
 
 
+def deal_tiles(blocks: dict[int, int], near: np.ndarray, widths: np.ndarray, cores: int) -> pa.Table:
+    """Where each block is compared: ``(cell, block, part, low, high)``, one row for every tile that takes it.
+
+    ``blocks`` has the number of blocks of each cell, ``near`` tells which cells
+    can have links, and ``widths`` how long their vectors are. Blocks are put
+    into parts of up to ``PART_BYTES``, and a tile is two parts. So a block is
+    sent to each part once, not to every other block. There are at least some
+    three tiles for each core.
+    """
+    cell = np.repeat(np.array(sorted(blocks), np.int64), [blocks[c] for c in sorted(blocks)])
+    block = np.concatenate([np.zeros(0, np.int64), *(np.arange(blocks[c]) for c in sorted(blocks))])
+    ends = np.cumsum(widths[cell] * BLOCK * 8)
+    size = min(PART_BYTES, max(1, int(ends.max(initial=1) / np.sqrt(6 * cores))))
+    part = np.unique((ends - 1) // size, return_inverse=True)[1].astype(np.int64)
+    holds = np.zeros((len(near), part.max(initial=-1) + 1), np.float32)
+    holds[cell, part] = 1
+    row, other = np.nonzero((near.astype(np.float32) @ holds > 0)[cell])
+    own = part[row]
+    return pa.table({"cell": cell[row], "block": block[row], "part": own, "low": np.minimum(own, other), "high": np.maximum(own, other)})
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Group vectors that are linked by a cosine of at least ``threshold``, directly or through others.
 
@@ -195,53 +219,49 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     placed = usable.mapInArrow(place, "vec_id long, copies long, point binary, cell long, near double")
     cells = {r.cell: (max(1, round(r.n / BLOCK)), r.radius) for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("near").alias("radius")).collect()}
     reach = float(distance(threshold))
-    near_cells = []
+    near = np.zeros((sum(map(len, centres.values())),) * 2, bool)
     for width, points in centres.items():
-        own = np.array([c for c in range(first[width], first[width] + len(points)) if c in cells], np.int64)
-        radius = np.array([cells[c][1] for c in own])
-        apart = distance(points @ points.T)[np.ix_(own - first[width], own - first[width])]
-        x, y = np.nonzero(np.triu(apart <= radius[:, None] + radius[None, :] + reach + SLACK) | np.eye(len(own), dtype=bool))
-        near_cells.append(np.stack([own[x], own[y]], axis=1))
-    both = np.concatenate([np.zeros((0, 2), np.int64), *near_cells])
-    blocks_of = np.array([[cells[c][0] for c in pair] for pair in both.tolist()], np.int64).reshape(-1, 2)
+        own = slice(first[width], first[width] + len(points))
+        radius = np.array([cells.get(c, (0, 0.0))[1] for c in range(own.start, own.stop)])
+        near[own, own] = (distance(points @ points.T) <= radius[:, None] + radius[None, :] + reach + SLACK) | np.eye(len(points), dtype=bool)
+    widest = np.repeat([*centres, 0], [*map(len, centres.values()), 0])
+    tiles = vectors.sparkSession.createDataFrame(deal_tiles({c: n for c, (n, _) in cells.items()}, near, widest, vectors.sparkSession.sparkContext.defaultParallelism))
 
     def tree(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         ids, copies = group.column("vec_id").to_numpy(), group.column("copies").to_numpy()
         points = np.frombuffer(b"".join(group.column("point").to_pylist()), np.float64).reshape(len(ids), -1)
         return pa.table({"cell": [key[0].as_py()], "block": [key[1].as_py()], "ids": pa.array([ids.tobytes()], pa.binary()), "tree": pa.array([pickle.dumps(CoverTree(points, copies))], pa.binary())})
 
-    def compare(pair: pa.Table) -> pa.Table:
-        sides = pair.sort_by("second").to_pylist()
-        ids = [np.frombuffer(s["ids"], np.int64) for s in sides]
-        trees = [pickle.loads(s["tree"]) for s in sides]
-        same = pair.column("pair")[0].as_py().split("-")
-        if same[0] == same[1]:
-            counts, _, within, across = linked_pairs(trees[0], trees[0], threshold)
-            found = [(ids[0], counts - 1)]
-            links = {(ids[0][x], ids[0][y]) for x, y in within + across if x != y}
-        elif len(sides) < 2:
-            return pa.table({"vec_id": pa.array([], pa.int64()), "n_links": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
-        else:
-            a, b, within, across = linked_pairs(*trees, threshold)
-            found = [(ids[0], a), (ids[1], b)]
-            links = {(ids[0][x], ids[0][y]) for x, y in within if x != y} | {(ids[1][x], ids[0][y]) for x, y in across}
-        own = [(i[n > 0], n[n > 0]) for i, n in found]
-        start = np.concatenate([*(i for i, _ in own), np.array([x for x, _ in links], np.int64)])
-        number = np.concatenate([*(n for _, n in own), np.zeros(len(links), np.int64)])
-        other = np.concatenate([*(i for i, _ in own), np.array([y for _, y in links], np.int64)])
-        return pa.table({"vec_id": start, "n_links": number, "other": other})
+    def compare(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        low, high = (k.as_py() for k in key)
+        parts, cell = group.column("part").to_numpy(), group.column("cell").to_numpy()
+        ids = [np.frombuffer(i.as_buffer(), np.int64) for i in group.column("ids")]
+        trees = [pickle.loads(t.as_buffer()) for t in group.column("tree")]
+        counts, links = [np.zeros(len(i), np.int64) for i in ids], [np.zeros((0, 2), np.int64)]
+        for x in np.flatnonzero(parts == low):
+            for y in np.flatnonzero((parts == high) & near[cell[x], cell]):
+                if low == high and y < x:
+                    continue
+                of_x, of_y, within, across = linked_pairs(trees[x], trees[y], threshold)
+                counts[x] += of_x - (x == y)
+                if x != y:
+                    counts[y] += of_y
+                for side, found in ((x, within), (y, across)):
+                    rows = np.array(found, np.int64).reshape(-1, 2)
+                    pairs = np.stack([ids[side][rows[:, 0]], ids[x][rows[:, 1]]], axis=1)
+                    links.append(np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0))
+        pairs = np.unique(np.concatenate(links), axis=0)
+        every, number = np.concatenate(ids), np.concatenate(counts)
+        every, number = every[number > 0], number[number > 0]
+        columns = [every, pairs[:, 0]], [number, np.zeros(len(pairs), np.int64)], [every, pairs[:, 1]]
+        return pa.table(dict(zip(("vec_id", "n_links", "other"), map(np.concatenate, columns), strict=True)))
 
     block = F.expr("pmod(xxhash64(vec_id), element_at(parts, cast(cell + 1 as int)))").alias("block")
     parts = F.array(*[F.lit(cells.get(c, (1,))[0]) for c in range(sum(map(len, centres.values())) or 1)])
     dealt = placed.withColumn("parts", parts).select("vec_id", "copies", "point", "cell", block)
     trees = written(dealt.groupBy("cell", "block").applyInArrow(tree, "cell long, block long, ids binary, tree binary"), "trees")
-    table = pa.table({"x": both[:, 0], "y": both[:, 1], "in_x": blocks_of[:, 0], "in_y": blocks_of[:, 1]})
-    pairs = vectors.sparkSession.createDataFrame(table).withColumn("i", F.explode(F.expr("sequence(0L, in_x - 1)"))).withColumn("j", F.explode(F.expr("sequence(0L, in_y - 1)"))).where("x < y or i <= j")
-    name = F.concat_ws("-", F.concat_ws(".", "x", "i"), F.concat_ws(".", "y", "j")).alias("pair")
-    sides = pairs.select(name, F.lit(False).alias("second"), F.col("x").alias("cell"), F.col("i").alias("block"))
-    sides = sides.union(pairs.where("x < y or i < j").select(name, F.lit(True), "y", "j"))
-    pairs = trees.join(sides, ["cell", "block"]).select("pair", "second", "ids", "tree")
-    found = written(pairs.groupBy("pair").applyInArrow(compare, "vec_id long, n_links long, other long"), "vector-links")
+    sides = trees.join(tiles, ["cell", "block"]).select("low", "high", "part", "cell", "ids", "tree")
+    found = written(sides.groupBy("low", "high").applyInArrow(compare, "vec_id long, n_links long, other long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b"))).withColumnRenamed("id", "vec_id")
     merged = usable.join(counts, "vec_id", "left").join(groups, "vec_id", "left")

@@ -200,6 +200,21 @@ def test_equal_vectors_are_compared_once(spark, monkeypatch):
     assert tables["trees"].count() == tables["trees"].select("cell", "block").distinct().count() > 1
 
 
+def test_blocks_of_vectors_are_sent_to_few_tasks():
+    blocks, near = {0: 200, 1: 100, 2: 50}, np.array([[1, 1, 0], [1, 1, 0], [0, 0, 1]], bool)
+    tiles = near_vectors.deal_tiles(blocks, near, np.full(3, 64), cores=12).to_pandas()
+    assert len(tiles) < 12 * 350
+    held = {tile: set(zip(rows.cell, rows.block, rows.part, strict=True)) for tile, rows in tiles.groupby(["low", "high"])}
+    met = [
+        (a[:2], b[:2])
+        for (low, high), rows in held.items()
+        for a in rows
+        for b in rows
+        if a[2] == low and b[2] == high and near[a[0], b[0]] and (low < high or a <= b)
+    ]
+    assert len({frozenset(pair) for pair in met}) == len(met) == 300 * 301 // 2 + 50 * 51 // 2
+
+
 def test_fingerprints_estimate_resemblance(docs, texts, empty):
     found = by_id(fingerprints.compare_with_next(docs))
     order = sorted(texts, reverse=True)
