@@ -179,6 +179,14 @@ def test_solver_ends_at_the_minimum_with_equal_and_opposed_columns():
     found = solve_trend(X.T @ X, X.T @ y, kinks, 2.0, np.zeros(12))
     assert all(cost(found) <= cost(found + s * rng.normal(size=12)) + 1e-9 for s in 10.0 ** -np.arange(1, 7) for _ in range(50))
     np.testing.assert_allclose(X @ solve_trend(X.T @ X, X.T @ y, kinks, 2.0, found), X @ found, atol=1e-6)
+    ridge = np.where(np.isin(np.arange(12), kinks), 0.0, 0.5)
+    added = solve_trend(X.T @ X + np.diag(ridge), X.T @ y, kinks, 2.0, np.zeros(12))
+    np.testing.assert_allclose(solve_trend(X.T @ X, X.T @ y, kinks, 2.0, np.zeros(12), ridge), added, atol=1e-9)
+
+
+def test_series_too_short_to_fit_have_null_forecasts(spark):
+    rows = forecast.forecast_series(_series_df(spark, {"a": [4.0]}), partitions=1).collect()
+    assert len(rows) == 11 and all(r.yhat is r.yhat_lower is r.yhat_upper is None for r in rows)
 
 
 def test_bounds_learn_from_earlier_errors():
