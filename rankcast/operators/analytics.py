@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows with mostly different keys that one task groups, at some 400 bytes of memory each.
+GROUPED_ROWS = 500_000
+
+
+def dealt_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with equal keys together, in more partitions the more rows there are.
+
+    Grouping them then needs no more memory for larger tables. Without it, each
+    task first groups all it reads, which frees nothing where keys hardly repeat.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(rows.count() / GROUPED_ROWS)), *keys)
+
 
 def apps_per_market_day(chart: DataFrame, rsd: float = 0.01, exact_up_to: int = 200) -> DataFrame:
     """Distinct apps charted per store, country and day, estimated with HyperLogLog++.
@@ -140,7 +156,7 @@ def _stack_rules(per_country: DataFrame, table: str, rules: list[str]) -> DataFr
 
 
 def _beyond_first(df: DataFrame, keys: list[str], rule: str) -> DataFrame:
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    groups = dealt_by(df.select(*keys), keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return groups.groupBy("country").agg(F.sum(F.col("n") - 1).alias(rule))
 
 
