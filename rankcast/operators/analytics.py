@@ -225,7 +225,7 @@ def channel_mix(traffic: DataFrame) -> DataFrame:
     covers at most a handful of channels per app and month.
     """
     negative = F.coalesce(F.col("visits") < 0, F.lit(False)) | F.coalesce(F.col("installs") < 0, F.lit(False))
-    rows = traffic.where(F.col("date").isNotNull() & ~negative).dropDuplicates()
+    rows = dealt_by(traffic.where(F.col("date").isNotNull() & ~negative), traffic.columns).dropDuplicates()
     keyed = rows.select(
         F.lower(F.trim("country")).alias("country"),
         "app_id",
