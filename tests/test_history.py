@@ -47,3 +47,19 @@ def test_respelt_and_repeated_rows_change_nothing(spark, data_root):
     louder = {"store": F.concat(F.lit(" "), F.upper("store")), "country": F.concat(F.upper("country"), F.lit("  "))}
     again = history.settle_chart_history(chart.unionByName(chart.withColumns(louder)), restated, traffic.unionByName(traffic.withColumn("country", louder["country"])))
     assert rows_of(again) == rows_of(history.settle_chart_history(chart, restated, traffic))
+
+
+def test_tasks_pass_on_only_the_best_competitors_of_a_block(spark):
+    day = dt.date(2025, 1, 1)
+    # Made-up charts: 60 apps that share a tier on some of five days, at varied positions.
+    rows = [("google", "br", c, day + dt.timedelta(days=k), f"app{i}", 101 + (i * 7 + k) % 53) for i in range(60) for k in range(5) for c in ("game", "tool") if (i + k) % 3]
+    panel = spark.createDataFrame(rows, "store string, country string, category string, date date, app_id string, position int")
+    passed = competition.market_meetings(panel, 60, 2)
+    assert passed.groupBy("app_id").count().agg(F.max("count")).first()[0] <= 2 * 4
+    pairs = competition.chart_meetings(panel).collect()
+    want = []
+    for app in {r[4] for r in rows}:
+        met = sorted((-r.meetings, r.mean_gap, r.b if r.a == app else r.a) for r in pairs if app in (r.a, r.b))
+        want += [("google", "br", app, place, other, -n, gap) for place, (n, gap, other) in enumerate(met[:2], 1)]
+    found = rows_of(competition.suggest_competitors(panel, 2, 60))
+    assert len(found) == 120 and found == sorted(want, key=lambda t: tuple((v is None, str(v)) for v in t))
