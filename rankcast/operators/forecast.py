@@ -253,12 +253,14 @@ def predict_series(fit: FittedSeries, days: np.ndarray, seed: int) -> tuple[np.n
         if k > 0:
             locs = 1.0 + rng.random((m, k)) * (t_max - 1.0)
             sizes = rng.laplace(0.0, float(np.mean(np.abs(fit.deltas))) + 1e-8, size=(m, k))
-            sizes[np.arange(k)[None, :] >= counts[:, None]] = 0.0
-            for i in range(k):
-                since = tf[None, :] - locs[:, i, None]
-                np.maximum(since, 0.0, out=since)
-                since *= sizes[:, i, None]
-                trend += since
+            drawn = np.arange(k)[None, :] < counts[:, None]
+            locs, sizes = locs[drawn], sizes[drawn]
+            # A change bends the trend from the first day after it on: the sum of size * (day - place) over all before.
+            order = np.argsort(tf)
+            day = np.minimum(np.searchsorted(tf[order], locs), len(tf) - 1)
+            cell = np.repeat(np.arange(m) * len(tf), counts) + day
+            slope, offset = (np.bincount(cell, w, trend.size).reshape(trend.shape).cumsum(axis=1) for w in (sizes, sizes * locs))
+            trend[:, order] = tf[order] * slope - offset
         noise = rng.normal(0.0, fit.interval_sd, size=(m, len(tf)))
         draws = yhat[future] + fit.widening * (trend + noise) * fit.scale
         lower[future], upper[future] = np.quantile(draws, (lo_q, hi_q), axis=0)

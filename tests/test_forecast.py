@@ -207,3 +207,18 @@ def test_short_series_keep_the_spread_of_the_model():
     fit = fit_series(days, _jumpy(1, 14))
     calibrate(fit, days, _jumpy(1, 14), 10)
     assert fit.widening == 1.0
+
+
+def test_simulated_trends_add_up_all_changes_before_a_day():
+    days = np.arange(20000, 20040)
+    fit = fit_series(days, _jumpy(5, 40))
+    ahead = np.array([20049.0, 20041.0, 20044.0])
+    yhat, lower, upper = predict_series(fit, ahead, 7)
+    rng, t = np.random.default_rng(7), (ahead - fit.t0) / fit.span
+    m, far = fit.options.uncertainty_samples, float(t.max()) - 1.0
+    counts = rng.poisson(len(fit.changepoints) * far, size=m)
+    places = 1.0 + rng.random((m, counts.max())) * far
+    sizes = rng.laplace(0.0, float(np.mean(np.abs(fit.deltas))) + 1e-8, size=places.shape)
+    trend = [[sum(s * max(day - at, 0.0) for s, at in zip(sizes[i, :n], places[i, :n])) for day in t] for i, n in enumerate(counts)]
+    draws = yhat + (np.array(trend) + rng.normal(0.0, fit.interval_sd, size=(m, 3))) * fit.widening * fit.scale
+    assert np.allclose((lower, upper), np.quantile(draws, (0.1, 0.9), axis=0))
