@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -209,6 +210,30 @@ def test_short_series_keep_the_spread_of_the_model():
     assert fit.widening == 1.0
 
 
+def test_scenarios_of_an_app_share_work_in_one_task(spark):
+    days = np.arange(20000, 20060)
+    ranks = {0: _jumpy(3, 60), 5: _jumpy(3, 60), 10: _jumpy(4, 60)}
+
+    def table(uplift):
+        return pa.table({"app_id": ["a"] * 60, "uplift_pct": [uplift] * 60, "ds": pa.array(days.astype("datetime64[D]")), "y": ranks[uplift].astype(float)})
+
+    alone = {}
+    for uplift in ranks:
+        forecast._fitted.cache_clear()
+        forecast._terms.cache_clear()
+        alone[uplift] = forecast.forecast_table(table(uplift), ["app_id", "uplift_pct"], ForecastOptions())
+    fits = forecast._terms.cache_info().misses
+    forecast._fitted.cache_clear()
+    forecast._terms.cache_clear()
+    assert {u: forecast.forecast_table(table(u), ["app_id", "uplift_pct"], ForecastOptions()) for u in ranks} == alone
+    assert forecast._fitted.cache_info().misses == 2 and forecast._terms.cache_info().misses == fits
+    rows = [(f"app{i}", u, dt.date(2025, 1, 1) + dt.timedelta(days=k), float(1 + k % 5)) for i in range(12) for u in (0, 5, 10) for k in range(5)]
+    s = spark.createDataFrame(rows, "app_id string, uplift_pct int, ds date, y double")
+    out = forecast.forecast_series(s, ("app_id", "uplift_pct"), partitions=6, together=("app_id",))
+    tasks = out.select("app_id", "uplift_pct", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == 36 and len({(r.app_id, r.task) for r in tasks}) == 12
+
+
 def test_simulated_trends_add_up_all_changes_before_a_day():
     days = np.arange(20000, 20040)
     fit = fit_series(days, _jumpy(5, 40))
