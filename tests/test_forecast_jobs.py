@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from rankcast.operators import forecast, report, requests, series
 from rankcast.plans import forecasts
+from rankcast.plans.maintenance import WHAT_IF
 from rankcast.plans.panel import panel
 from rankcast.plans.requests import checked_requests
+from rankcast.schemas import PANEL
 
 VALUES = ["yhat", "yhat_lower", "yhat_upper", "position", "step"]
 
@@ -31,6 +35,21 @@ def test_requested_forecasts_equal_every_app_forecasts(spark, data_root, scratch
     _same_rows(competitors, every_competitor, ["app_id", "uplift_pct", "ds"])
 
 
+def test_an_app_named_as_focal_and_as_competitor_is_fitted_once(spark, scratch_dir, monkeypatch):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(20)]
+    rows = [(app, day, 5 + i % 4, 4.0, "TOOLS", 10.0, 2.0, "1-10", "4") for app in "abc" for i, day in enumerate(days)]
+    monkeypatch.setattr(forecasts, "written_panel", lambda *_: spark.createDataFrame(rows, PANEL))
+    # Without uplifts the rank model has nothing to score.
+    monkeypatch.setattr(forecasts.models, "what_if_rows", lambda *_, **__: spark.createDataFrame([], WHAT_IF))
+    fit, fitted = forecast.forecast_series, []
+    monkeypatch.setattr(forecast, "forecast_series", lambda s, *args, **named: fitted.append(s) or fit(s, *args, **named))
+    valid = spark.createDataFrame([(1, "a", ["b"], 0), (2, "b", ["a", "b"], 0)], "request_id long, focal_app_id string, competitors array<string>, uplift_pct int")
+    _, focal, competitors = forecasts.requested_forecasts(spark, "", valid, scratch_dir + "/run")
+    points = [(r.app_id, r.ds) for s in fitted for r in s.collect()]
+    assert sorted(points) == [(app, day) for app in "ab" for day in days]
+    assert focal.count() == competitors.count() == 2 * (20 + 10)
+
+
 def test_tuned_settings_agree_with_the_backtest_and_shape_the_forecasts(spark, data_root, monkeypatch, scratch_dir):
     folder = f"{data_root}/sf0.001"
     monkeypatch.setattr(forecasts, "new_run_dir", lambda *_: scratch_dir)

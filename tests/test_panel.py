@@ -103,6 +103,7 @@ def test_all_markets_means_stay_within_market(spark, inputs):
     assert google == rows_of(market.prepare_metrics(chart, traffic))
     apple = rows_of(allp.where("store = 'apple'"), "app_id", "position", "visits", "installs")
     assert apple == [("a", 7, 201.0, 25.0)]
+    assert rows_of(market.panel_apps(chart, traffic, markets)) == rows_of(allp.select("store", "country", "app_id").distinct())
 
 
 def test_no_python_in_panel_plan(inputs, capsys):
