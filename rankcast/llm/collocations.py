@@ -133,7 +133,9 @@ def frequent_slots(shards: DataFrame, least: int, longest: int) -> np.ndarray:
         counts = scan(shards.where(F.col("shard") == step % SHARDS), reached, step, longest)
         if open_counts is not None:
             counts = counts.union(open_counts)
-        counts = written(counts.groupBy("phrase", "size", "last").agg(F.sum("n").alias("n")), "phrase-counts")
+        counts = counts.groupBy("phrase", "size", "last").agg(F.sum("n").alias("n"))
+        # A phrase whose cycle ends below the least count has no more use.
+        counts = written(counts.where((F.col("n") >= least) | (F.col("last") > step)), "phrase-counts")
         # One row for each slot at most, whatever the corpus.
         new = counts.groupBy(slot.alias("slot")).agg(F.max(grows).alias("last")).toArrow().to_pandas()
         found = new["slot"].dropna().astype(np.int64)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rankcast.llm import collocations, url_rules, whitening
 
@@ -74,6 +75,17 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, shards):
     assert [(r.lang, r["rank"]) for r in sorted(found, key=lambda r: (r.lang, -r.score, -r.a, r.phrase.encode()))] == [(r[0], 1 + sum(o[0] == r[0] for o in want[:i])) for i, r in enumerate(want)]
 
 
+def test_phrases_that_end_below_the_least_count_are_not_kept(spark, monkeypatch):
+    tables, write = [], collocations.written
+    monkeypatch.setattr(collocations, "written", lambda df, job: tables.append((job, write(df, job))) or tables[-1][1])
+    docs = spark.createDataFrame([(i, f"red fox w{i}", "en") for i in range(60)], "doc_id long, text string, lang string")
+    assert [(r.phrase, r.a) for r in collocations.find_collocations(docs, least=20).collect()] == [("red fox", 60)]
+    steps = [table for job, table in tables if job == "phrase-counts"]
+    assert len(steps) >= collocations.SHARDS
+    for step, table in enumerate(steps):
+        assert table.where((F.col("n") < 20) & (F.col("last") <= step)).count() == 0
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.find_collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
